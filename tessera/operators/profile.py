@@ -174,12 +174,14 @@ def crosstab_filled(df: DataFrame, row_col: str, col_col: str, count_name: str =
     grid = counts.agg(F.collect_set(F.struct(F.col(row_col).alias("v"))).alias("rs"),
                       F.collect_set(F.struct(F.col(col_col).alias("v"))).alias("cs")) \
         .select(F.explode("rs").alias("r"), "cs") \
-        .select(F.col("r.v").alias(row_col), F.explode("cs").alias("c")) \
-        .select(row_col, F.col("c.v").alias(col_col))
-    cond = (grid[row_col].eqNullSafe(counts[row_col])) & (grid[col_col].eqNullSafe(counts[col_col]))
-    return (grid.join(counts, cond, "left")
-            .select(grid[row_col], grid[col_col],
-                    F.coalesce(counts[count_name], F.lit(0)).cast("bigint").alias(count_name)))
+        .select(F.col("r.v").alias("_gr"), F.explode("cs").alias("c")) \
+        .select("_gr", F.col("c.v").alias("_gc")).alias("g")
+    found = counts.select(F.col(row_col).alias("_fr"), F.col(col_col).alias("_fc"),
+                          F.col(count_name).alias("_n")).alias("f")
+    cond = F.col("g._gr").eqNullSafe(F.col("f._fr")) & F.col("g._gc").eqNullSafe(F.col("f._fc"))
+    return (grid.join(found, cond, "left")
+            .select(F.col("_gr").alias(row_col), F.col("_gc").alias(col_col),
+                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(count_name)))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -198,7 +200,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 r = F.when(F.regr_sxx(x, x) > 0, F.lit(1.0))
             else:
                 r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-                r = F.when(F.regr_sxx(y, x) > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+                r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
             aggs.append(r.alias(name))
             pairs.append((a, b, name))
     wide = df.agg(*aggs)

@@ -202,3 +202,8 @@ SELECT column_name,
        coalesce(d, 0)::BIGINT AS "distinct"
 FROM u
 """
+
+# Jobs of this module, in the order a reader meets them.
+JOBS = ["beer_brewery_join", "beer_catalogue_profile", "beer_abv_histogram", "beer_abv_modes",
+        "beer_style_counts", "beer_text_describe", "brewery_column_kinds", "beer_quantiles_approx",
+        "beer_name_distinct_approx"]
