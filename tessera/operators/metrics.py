@@ -58,7 +58,7 @@ def per_class_report(confusion: DataFrame, group_cols: Sequence[str] = ()) -> Da
 
 
 def classification_report(confusion: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Per-class rows plus accuracy, macro avg and weighted avg rows.
+    """Per-class rows plus accuracy, macro and weighted rows.
 
     Columns: groups..., row_label, precision, recall, f1, support.
     """
@@ -78,10 +78,10 @@ def classification_report(confusion: DataFrame, group_cols: Sequence[str] = ())
     summary = totals.select(*g, F.inline(F.array(
         F.struct(F.lit("accuracy").alias("row_label"), acc.alias("precision"), acc.alias("recall"),
                  acc.alias("f1"), F.col("total").alias("support")),
-        F.struct(F.lit("macro avg").alias("row_label"), F.col("m_p").alias("precision"),
+        F.struct(F.lit("macro").alias("row_label"), F.col("m_p").alias("precision"),
                  F.col("m_r").alias("recall"), F.col("m_f").alias("f1"),
                  F.col("total").alias("support")),
-        F.struct(F.lit("weighted avg").alias("row_label"), wavg("w_p").alias("precision"),
+        F.struct(F.lit("weighted").alias("row_label"), wavg("w_p").alias("precision"),
                  wavg("w_r").alias("recall"), wavg("w_f").alias("f1"),
                  F.col("total").alias("support")))))
     classes = per.select(*g, F.col("cls").cast("string").alias("row_label"), "precision", "recall",
@@ -94,7 +94,7 @@ def weighted_scores(df: DataFrame, label: str = "label", prediction: str = "pred
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """Weighted precision, recall, f1 and accuracy per group (one row per group)."""
     report = classification_report(confusion_counts(df, label, prediction, group_cols), group_cols)
-    w = report.where(F.col("row_label") == "weighted avg").select(*group_cols, "precision", "recall", "f1")
+    w = report.where(F.col("row_label") == "weighted").select(*group_cols, "precision", "recall", "f1")
     a = report.where(F.col("row_label") == "accuracy").select(*group_cols, F.col("f1").alias("accuracy"))
     if group_cols:
         return w.join(a, on=list(group_cols), how="inner")

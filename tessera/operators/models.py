@@ -21,6 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def right_size(df: DataFrame, rows: int, rows_per_partition: int = 100_000) -> DataFrame:
+    """Coalesce a training frame to about ``rows_per_partition`` rows per task.
+
+    Iterative optimisers launch one job per iteration, so on small inputs
+    the per-task overhead dominates; at scale ``rows / rows_per_partition``
+    exceeds the existing partition count and nothing changes.
+    """
+    want = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(want)
+
+
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Feature vector from numeric columns; the label and keys stay on the row."""
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
@@ -47,7 +58,7 @@ def random_forest(trees: int = 100, max_depth: int = 10, seed: int = 42,
                   min_leaf: int = 1) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
                                   featureSubsetStrategy="sqrt", minInstancesPerNode=min_leaf,
-                                  impurity="gini")
+                                  impurity="gini", cacheNodeIds=True)
 
 
 def boosted_trees(rounds: int = 100, max_depth: int = 6, step: float = 0.3,
@@ -55,13 +66,16 @@ def boosted_trees(rounds: int = 100, max_depth: int = 6, step: float = 0.3,
     return GBTClassifier(maxIter=rounds, maxDepth=max_depth, stepSize=step, seed=seed)
 
 
-def linear_svm(C: float, rows: int, max_iter: int = 200) -> OneVsRest:
-    """Multiclass linear SVM (one-vs-rest hinge loss), regParam = 1 / (C n)."""
+def linear_svm(C: float, rows: int, max_iter: int = 30, parallelism: int = 4) -> OneVsRest:
+    """Multiclass linear SVM (one-vs-rest hinge loss), regParam = 1 / (C n).
+
+    The per-class binary fits run concurrently.
+    """
     return OneVsRest(classifier=LinearSVC(regParam=1.0 / (C * max(rows, 1)), maxIter=max_iter,
-                                          standardization=False))
+                                          standardization=False), parallelism=parallelism)
 
 
-def mlp(layers: Sequence[int], max_iter: int = 200, seed: int = 42, block: int = 128,
+def mlp(layers: Sequence[int], max_iter: int = 100, seed: int = 42, block: int = 128,
         step: float = 0.03, solver: str = "l-bfgs") -> MultilayerPerceptronClassifier:
     return MultilayerPerceptronClassifier(layers=list(layers), maxIter=max_iter, seed=seed,
                                           blockSize=block, stepSize=step, solver=solver)
@@ -126,3 +140,33 @@ class GaussianNB:
         scored = [F.struct(self.log_likelihood(c).alias("s"), F.lit(-i).alias("o"), F.lit(c).alias("c"))
                   for i, c in enumerate(self.classes)]
         return F.greatest(*scored)["c"].alias(out) if len(scored) > 1 else scored[0]["c"].alias(out)
+
+
+# ---------------------------------------------------------------- kernel feature maps
+
+def rbf_feature_sql(cols: Sequence[str], dims: int, gamma: float, seed: int = 42) -> list[str]:
+    """Random Fourier features approximating the RBF kernel exp(-gamma |x - y|^2).
+
+    z_k(x) = sqrt(2 / D) cos(w_k . x + b_k), w_k ~ N(0, 2 gamma I), b_k ~ U(0, 2 pi)
+    (Rahimi and Recht, 2007).  The weights are model parameters drawn once on
+    the driver; each feature is a plain SQL arithmetic expression, so the map
+    runs inside generated code and can be saved with a pipeline.
+    """
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dims, len(cols)))
+    b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
+    scale = math.sqrt(2.0 / dims)
+    out = []
+    for k in range(dims):
+        lin = " + ".join(f"({float(w[k, j])!r} * CAST({c} AS DOUBLE))" for j, c in enumerate(cols))
+        out.append(f"{scale!r} * cos({float(b[k])!r} + {lin}) AS rff_{k}")
+    return out
+
+
+def scale_gamma(df: DataFrame, cols: Sequence[str]) -> float:
+    """gamma = 1 / (d * variance of all feature values), the usual 'scale' default."""
+    long = df.select(F.explode(F.array(*[F.col(c).cast("double") for c in cols])).alias("v"))
+    var = long.agg(F.var_pop("v")).first()[0] or 1.0
+    return 1.0 / (len(cols) * var)

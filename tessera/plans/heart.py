@@ -110,8 +110,10 @@ def heart_logistic(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFr
     df = checks(spark, base_dir)
     clean = drop_outliers(df)
     feats = RiskFeatures(clean)
-    train = feats.transform(clean).cache()
-    model = models.logistic_regression(C, train.count()).fit(train)
+    train = feats.transform(clean)
+    n = train.count()
+    train = models.right_size(train, n).cache()
+    model = models.logistic_regression(C, n).fit(train)
     scored = model.transform(feats.transform(df))
     prob = models.positive_probability(scored)
     out = scored.select(KEY, prob.alias("probability"),
@@ -125,9 +127,10 @@ def heart_risk_best_model(spark: SparkSession, base_dir: str, seed: int = SEED)
     df = split_random(checks(spark, base_dir), KEY, 0.2, seed)
     train_raw = drop_outliers(df.where(F.col("split") == "train"))
     feats = RiskFeatures(train_raw)
-    train = feats.transform(train_raw).cache()
-    test = feats.transform(df.where(F.col("split") == "test")).cache()
+    train = feats.transform(train_raw)
     n = train.count()
+    train = models.right_size(train, n).cache()
+    test = feats.transform(df.where(F.col("split") == "test")).cache()
     candidates = [
         ("logistic_regression", models.logistic_regression(1.0, n)),
         ("decision_tree", models.decision_tree(max_depth=3)),

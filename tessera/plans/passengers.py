@@ -199,8 +199,13 @@ def survival_pipeline(seed: int = SEED, trees: int = 100, depth: int = 8) -> Pip
 
 
 def fit_survival_model(train: DataFrame):
+    from tessera.operators.models import right_size
+
     features = SurvivalFeatures(train)
-    model = survival_pipeline().fit(features.transform(train))
+    prepared = features.transform(train)
+    prepared = right_size(prepared, prepared.count()).cache()
+    model = survival_pipeline().fit(prepared)
+    prepared.unpersist()
     return features, model
 
 
