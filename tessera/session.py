@@ -11,7 +11,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on and the UI off.
 
     On a cluster the master and most settings come from ``spark-submit``;
@@ -22,6 +22,9 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver JVM is the whole cluster.
+            builder = builder.config("spark.driver.memory", driver_memory or "8g")
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
