@@ -22,6 +22,9 @@ from tessera.operators.features import (apply_group_means, fill_constants, fit_g
 from tessera.operators.sampling import split_random
 from tessera.plans.common import load
 from tessera.session import fresh_subdir
+from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.tables import SCHEMAS, table_path
+from tessera.streaming.scoring import score_file_stream
 
 LABEL = "survived"
 SEED = 42
@@ -253,6 +256,43 @@ def passenger_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
                             .otherwise(F.lit("Died")))
 
 
+def passenger_stream_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int = 1) -> DataFrame:
+    """Score unlabelled passengers as passenger files arrive.
+
+    The survival model is fitted once on the labelled rows of the table; a
+    file stream over the same table location then scores every unlabelled
+    row it sees and appends (passenger_id, prediction, outcome) to a parquet
+    sink.  New files landing in the location are scored by the next run of
+    the query; the checkpoint keeps each file from being scored twice.
+    """
+    features, model = fit_survival_model(labelled(passengers(spark, base_dir)))
+
+    def score(rows: DataFrame) -> DataFrame:
+        todo = rows.where(F.col(LABEL).isNull())
+        return model.transform(features.transform(todo)).select(
+            "passenger_id", F.col("prediction").cast("int").alias("prediction"),
+            F.when(F.col("prediction") == 1, F.lit("Survived")).otherwise(F.lit("Died")).alias("outcome"))
+
+    out_dir = out_dir or fresh_subdir(spark, "passenger_stream")
+    # A glob watches the table location whether it is one file or a folder of part files.
+    score_file_stream(spark, table_path(base_dir, "passengers") + "*", SCHEMAS["passengers"], score,
+                      out_dir + "/scored", out_dir + "/checkpoint", max_files_per_trigger)
+    return spark.read.parquet(out_dir + "/scored")
+
+
+def passenger_csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the passenger table as headed CSV and read it back with inferred types.
+
+    Names carry commas, quotes and stray outer spaces, and several columns
+    have missing values, so the round trip exercises quoting, space keeping
+    and empty-field handling; the rows read back equal the table's rows.
+    """
+    out_dir = out_dir or fresh_subdir(spark, "passengers_csv")
+    write_csv(passengers(spark, base_dir), out_dir)
+    return read_csv(spark, out_dir)
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 _TITLE_SQL = r"NULLIF(regexp_extract(name, ' ([A-Za-z]+)\.', 1), '')"
@@ -358,7 +398,10 @@ PASSENGER_MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
 FROM passengers""" for c, _ in _PASSENGER_COLUMNS)
 
 # Jobs of this module, in the order a reader meets them.
+PASSENGER_CSV_ROUND_TRIP_SQL = "SELECT * FROM passengers"
+
 JOBS = ["passenger_table_info", "passenger_missing_profile", "passenger_titles", "title_sex_crosstab",
         "survival_rate_by_title", "survival_by_category", "passenger_age_bands", "title_age_modes",
         "passenger_age_impute_by_title", "passenger_fare_impute", "passenger_fare_bands",
-        "passenger_fill_constants", "survival_prediction_file", "passenger_batch_scoring"]
+        "passenger_fill_constants", "survival_prediction_file", "passenger_batch_scoring",
+        "passenger_stream_scoring", "passenger_csv_round_trip"]

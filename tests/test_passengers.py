@@ -64,3 +64,34 @@ def test_prediction_file_covers_every_unlabelled_row_once(spark, sf001, tmp_path
         assert set(r[0] for r in got.select("survived").distinct().collect()) <= {0, 1}
     scored = p.passenger_batch_scoring(spark, sf001)
     assert scored.where((F.col("prediction") == 1) != (F.col("outcome") == "Survived")).count() == 0
+
+
+def test_stream_scoring_equals_batch_scoring(spark, sf001, tmp_path):
+    out = str(tmp_path / "stream")
+    streamed = p.passenger_stream_scoring(spark, sf001, out_dir=out)
+    batch = p.passenger_batch_scoring(spark, sf001)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    # A second run over the same files finds nothing new: the checkpoint keeps each file scored once.
+    again = p.passenger_stream_scoring(spark, sf001, out_dir=out)
+    assert again.count() == batch.count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_csv_round_trip_keeps_rows(spark, request, which, tmp_path):
+    base = request.getfixturevalue(which)
+    back = p.passenger_csv_round_trip(spark, base, out_dir=str(tmp_path / which))
+    orig = p.passengers(spark, base)
+    cast = back.select([back[f.name].cast(orig.schema[f.name].dataType).alias(f.name) for f in orig.schema])
+    assert cast.exceptAll(orig).count() == 0 and orig.exceptAll(cast).count() == 0
+
+
+def test_csv_keeps_quotes_commas_and_spaces(spark, tmp_path):
+    from tessera.sources.csv import read_csv, write_csv
+    # Made-up names for the test, with the awkward characters real name fields carry.
+    rows = [(1, ' Smith, Mr. John "Jack" '), (2, None), (3, ""), (4, "Line\nbreak, \"q\"")]
+    df = spark.createDataFrame(rows, "id bigint, name string")
+    path = write_csv(df, str(tmp_path / "names"))
+    back = {r.id: r.name for r in read_csv(spark, path, "id bigint, name string").collect()}
+    # An empty field is missing on reading, so the empty name comes back as NULL.
+    assert back == {1: rows[0][1], 2: None, 3: None, 4: rows[3][1]}
