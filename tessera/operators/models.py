@@ -37,16 +37,18 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
 
-def logistic_regression(C: float, rows: int, penalty: str = "l2", max_iter: int = 200,
-                        family: str = "auto") -> LogisticRegression:
+def logistic_regression(C: float, rows: int, penalty: str = "l2", max_iter: int = 100,
+                        family: str = "auto", tol: float = 1e-4) -> LogisticRegression:
     """Logistic regression minimising C * sum(loss) + penalty, as an MLlib estimator.
 
     MLlib minimises mean(loss) + regParam * penalty, so regParam = 1 / (C n);
-    features are used as given (no internal standardisation).
+    features are used as given (no internal standardisation).  The stopping
+    rule (100 iterations, tolerance 1e-4) is the common default for this
+    model; every iteration is one pass over the data.
     """
     return LogisticRegression(regParam=1.0 / (C * max(rows, 1)),
                               elasticNetParam=1.0 if penalty == "l1" else 0.0,
-                              standardization=False, maxIter=max_iter, family=family)
+                              standardization=False, maxIter=max_iter, family=family, tol=tol)
 
 
 def decision_tree(max_depth: int = 5, min_leaf: int = 1, seed: int = 42) -> DecisionTreeClassifier:
@@ -66,19 +68,22 @@ def boosted_trees(rounds: int = 100, max_depth: int = 6, step: float = 0.3,
     return GBTClassifier(maxIter=rounds, maxDepth=max_depth, stepSize=step, seed=seed)
 
 
-def linear_svm(C: float, rows: int, max_iter: int = 30, parallelism: int = 4) -> OneVsRest:
+def linear_svm(C: float, rows: int, max_iter: int = 30, parallelism: int = 4,
+               tol: float = 1e-3) -> OneVsRest:
     """Multiclass linear SVM (one-vs-rest hinge loss), regParam = 1 / (C n).
 
-    The per-class binary fits run concurrently.
+    The per-class binary fits run concurrently; tolerance 1e-3 is the usual
+    SVM stopping rule.
     """
     return OneVsRest(classifier=LinearSVC(regParam=1.0 / (C * max(rows, 1)), maxIter=max_iter,
-                                          standardization=False), parallelism=parallelism)
+                                          standardization=False, tol=tol), parallelism=parallelism)
 
 
 def mlp(layers: Sequence[int], max_iter: int = 100, seed: int = 42, block: int = 128,
-        step: float = 0.03, solver: str = "l-bfgs") -> MultilayerPerceptronClassifier:
+        step: float = 0.03, solver: str = "l-bfgs", tol: float = 1e-4) -> MultilayerPerceptronClassifier:
+    """Perceptron with sigmoid hidden layers and a softmax output; tolerance 1e-4 on the loss."""
     return MultilayerPerceptronClassifier(layers=list(layers), maxIter=max_iter, seed=seed,
-                                          blockSize=block, stepSize=step, solver=solver)
+                                          blockSize=block, stepSize=step, solver=solver, tol=tol)
 
 
 def ols(fit_intercept: bool = True) -> LinearRegression:

@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,34 +186,98 @@ def crosstab_filled(df: DataFrame, row_col: str, col_col: str, count_name: str =
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(count_name)))
 
 
+def _pair_comoments(cols: Sequence[str]):
+    """A ``mapInPandas`` function: pairwise-complete co-moments of one partition.
+
+    For every pair (a, b) of columns and the rows where both are present it
+    keeps the row count, the two means and the centred sums of squares and
+    cross products.  Each Arrow batch is reduced with four matrix products
+    (values shifted by the batch's first present value, so a constant column
+    gives exact zeros) and batches are merged exactly (Chan et al.), so a
+    task emits one row per pair however many rows it read.
+    """
+    p = len(cols)
+    iu, ju = np.triu_indices(p)
+
+    def batch_stats(pdf: pd.DataFrame):
+        x = pdf[list(cols)].to_numpy(dtype="float64", na_value=np.nan)
+        m = ~np.isnan(x)
+        first = np.where(m.any(axis=0), x[np.argmax(m, axis=0), np.arange(p)], 0.0)
+        z = np.where(m, x - first, 0.0)
+        mf = m.astype("float64")
+        n = mf.T @ mf
+        sx = z.T @ mf
+        sxx = (z * z).T @ mf
+        sxy = z.T @ z
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean = np.where(n > 0, sx / n, 0.0)
+        saa = np.where(n > 0, sxx - mean * sx, 0.0)
+        sab = np.where(n > 0, sxy - mean * sx.T, 0.0)
+        return n, mean + first[:, None], saa, sab
+
+    def merge(a, b):
+        n1, m1, s1, c1 = a
+        n2, m2, s2, c2 = b
+        n = n1 + n2
+        with np.errstate(invalid="ignore", divide="ignore"):
+            w = np.where(n > 0, n1 * n2 / n, 0.0)
+            d = m2 - m1
+            mean = np.where(n > 0, m1 + d * np.where(n > 0, n2 / n, 0.0), 0.0)
+        return n, mean, s1 + s2 + d * d * w, c1 + c2 + d * d.T * w
+
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            if len(pdf):
+                st = batch_stats(pdf)
+                acc = st if acc is None else merge(acc, st)
+        if acc is None:
+            return
+        n, mean, saa, sab = acc
+        keep = n[iu, ju] > 0
+        i, j = iu[keep], ju[keep]
+        yield pd.DataFrame({
+            "i": i.astype("int32"), "j": j.astype("int32"), "n": n[i, j],
+            "mean_a": mean[i, j], "mean_b": mean[j, i],
+            "saa": saa[i, j], "sbb": saa[j, i], "sab": sab[i, j]})
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows.
 
-    One aggregate of ``regr_sxy / sqrt(regr_sxx * regr_syy)`` per unordered
-    pair; a constant column or fewer than two rows gives NULL.
+    Each task reduces its rows to one co-moment row per column pair (see
+    ``_pair_comoments``); the partition rows are then merged exactly: the
+    pooled mean per pair first, then within-partition sums plus the
+    between-partition term n (mean - pooled mean) products.  Only p * (p+1) / 2
+    rows per task are shuffled.  A constant column, or a pair with no
+    complete row, gives NULL.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            name = f"r__{i}__{cols.index(b)}"
-            if a == b:
-                r = F.when(F.regr_sxx(x, x) > 0, F.lit(1.0))
-            else:
-                r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-                r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-            aggs.append(r.alias(name))
-            pairs.append((a, b, name))
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, name in pairs:
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.col(name).alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    F.col(name).alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    cols = list(cols)
+    parts = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(
+        _pair_comoments(cols), "i int, j int, n double, mean_a double, mean_b double, saa double, "
+                               "sbb double, sab double")
+    pooled = parts.groupBy("i", "j").agg(
+        (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("pooled_a"),
+        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("pooled_b"))
+    da, db = F.col("mean_a") - F.col("pooled_a"), F.col("mean_b") - F.col("pooled_b")
+    # ``pooled`` holds at most one row per column pair, a size fixed by the schema.
+    stats = parts.join(F.broadcast(pooled), ["i", "j"]).groupBy("i", "j").agg(
+        F.sum(F.col("saa") + F.col("n") * da * da).alias("saa"),
+        F.sum(F.col("sbb") + F.col("n") * db * db).alias("sbb"),
+        F.sum(F.col("sab") + F.col("n") * da * db).alias("sab"))
+    r = F.try_divide(F.col("sab"), F.sqrt(F.col("saa") * F.col("sbb")))
+    r = F.when(F.col("i") == F.col("j"), F.when(F.col("saa") > 0, F.lit(1.0))) \
+        .when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    # Pairs with no complete row have no group; the full grid keeps them with a NULL r.
+    pairs = [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+    grid = df.sparkSession.createDataFrame(pairs, "i int, j int, col_a string, col_b string")
+    found = grid.join(F.broadcast(stats.select("i", "j", r.alias("r"))), ["i", "j"], "left")
+    both = F.array(F.struct("col_a", "col_b", "r"),
+                   F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"))
+    one = F.array(F.struct("col_a", "col_b", "r"))
+    return found.select(F.inline(F.when(F.col("i") == F.col("j"), one).otherwise(both)))
 
 
 def histogram(df: DataFrame, col: str, k: int = 20, count_name: str = "count") -> DataFrame:
