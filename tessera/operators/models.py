@@ -21,15 +21,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def right_size(df: DataFrame, rows: int, rows_per_partition: int = 100_000) -> DataFrame:
-    """Coalesce a training frame to about ``rows_per_partition`` rows per task.
-
-    Iterative optimisers launch one job per iteration, so on small inputs
-    the per-task overhead dominates; at scale ``rows / rows_per_partition``
-    exceeds the existing partition count and nothing changes.
+# Histogram memory per task for tree learners: more nodes are split per pass
+# over the data, so a deep tree needs fewer passes; the trees are unchanged.
+TREE_MEMORY_MB = 512
+
+
+def right_size(df: DataFrame, rows: int, rows_per_partition: int = 100_000,
+               min_rows_per_task: int = 5_000) -> DataFrame:
+    """Re-partition a training frame to suit iterative and tree learners.
+
+    Iterative optimisers launch one job per iteration and tree learners one
+    per level, so tiny tasks waste time on scheduling while one huge task
+    leaves cores idle.  The target keeps at least ``min_rows_per_task`` rows
+    per task, uses the cluster's parallel slots when there are enough rows,
+    and never lets a task exceed ``rows_per_partition`` rows.  At scale the
+    last rule dominates and a frame that already has enough partitions is
+    only coalesced.
     """
-    want = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(want)
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    want = max(-(-rows // rows_per_partition), min(slots, max(1, rows // min_rows_per_task)))
+    have = df.rdd.getNumPartitions()
+    if have == want:
+        return df
+    return df.coalesce(want) if have > want else df.repartition(want)
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -53,19 +67,20 @@ def logistic_regression(C: float, rows: int, penalty: str = "l2", max_iter: int
 
 def decision_tree(max_depth: int = 5, min_leaf: int = 1, seed: int = 42) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf,
-                                  impurity="gini", seed=seed)
+                                  impurity="gini", seed=seed, maxMemoryInMB=TREE_MEMORY_MB)
 
 
 def random_forest(trees: int = 100, max_depth: int = 10, seed: int = 42,
                   min_leaf: int = 1) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
                                   featureSubsetStrategy="sqrt", minInstancesPerNode=min_leaf,
-                                  impurity="gini", cacheNodeIds=True)
+                                  impurity="gini", cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB)
 
 
 def boosted_trees(rounds: int = 100, max_depth: int = 6, step: float = 0.3,
                   seed: int = 42) -> GBTClassifier:
-    return GBTClassifier(maxIter=rounds, maxDepth=max_depth, stepSize=step, seed=seed)
+    return GBTClassifier(maxIter=rounds, maxDepth=max_depth, stepSize=step, seed=seed,
+                         maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
 def linear_svm(C: float, rows: int, max_iter: int = 30, parallelism: int = 4,

@@ -19,6 +19,7 @@ from tessera.functions.text import collapse_title, extract_title
 from tessera.operators import profile
 from tessera.operators.features import (apply_group_means, fill_constants, fit_group_means,
                                         fit_quantile_edges, quantile_band)
+from tessera.operators.models import TREE_MEMORY_MB
 from tessera.operators.sampling import split_random
 from tessera.plans.common import load
 from tessera.session import fresh_subdir
@@ -197,7 +198,8 @@ def survival_pipeline(seed: int = SEED, trees: int = 100, depth: int = 8) -> Pip
     assembler = VectorAssembler(inputCols=[c + "_ix" for c in CATEGORICAL] + NUMERIC,
                                 outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed,
-                                    featureSubsetStrategy="sqrt", labelCol="label")
+                                    featureSubsetStrategy="sqrt", labelCol="label",
+                                    maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     return Pipeline(stages=[indexers, assembler, forest])
 
 
