@@ -62,3 +62,27 @@ def test_best_model_selected_once(spark, sf001):
     best = [r for r in rows if r.selected][0]
     assert best.accuracy == max(r.accuracy for r in rows)
     assert best.accuracy >= 0.8
+
+
+def test_correlation_matches_pairwise_pandas_across_partitions(spark):
+    import numpy as np
+    import pandas as pd
+    from tessera.operators.profile import correlation_matrix
+    # Made-up measurements: nulls in every column, one constant column, one pair never complete.
+    rng = np.random.default_rng(7)
+    x = rng.normal(50, 10, size=(400, 5))
+    x[rng.random((400, 5)) < 0.25] = np.nan
+    x[:, 3] = 2.5
+    x[:200, 4] = np.nan
+    x[200:, 0] = np.nan
+    pdf = pd.DataFrame(x, columns=list("abcde"))
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None)).repartition(6)
+    got = {(r.col_a, r.col_b): r.r for r in correlation_matrix(df, list("abcde")).collect()}
+    want = pdf.corr()
+    assert len(got) == 25
+    for (a, b), r in got.items():
+        w = want.loc[a, b]
+        if np.isnan(w):
+            assert r is None, (a, b, r)
+        else:
+            assert abs(r - w) < 1e-9, (a, b, r, w)
