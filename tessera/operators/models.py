@@ -21,25 +21,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Histogram memory per task for tree learners: more nodes are split per pass
-# over the data, so a deep tree needs fewer passes; the trees are unchanged.
-TREE_MEMORY_MB = 512
+# Histogram memory per task for tree learners (MLlib's default).  A larger
+# budget splits more nodes per pass over the data, which helps deep trees on
+# large data, but every task then allocates larger buffers; on small trees
+# in model searches it was slower.  The trees are the same either way.
+TREE_MEMORY_MB = 256
 
 
 def right_size(df: DataFrame, rows: int, rows_per_partition: int = 100_000,
-               min_rows_per_task: int = 5_000) -> DataFrame:
+               min_rows_per_task: int = 5_000, spread: bool = False) -> DataFrame:
     """Re-partition a training frame to suit iterative and tree learners.
 
     Iterative optimisers launch one job per iteration and tree learners one
-    per level, so tiny tasks waste time on scheduling while one huge task
-    leaves cores idle.  The target keeps at least ``min_rows_per_task`` rows
-    per task, uses the cluster's parallel slots when there are enough rows,
-    and never lets a task exceed ``rows_per_partition`` rows.  At scale the
-    last rule dominates and a frame that already has enough partitions is
-    only coalesced.
+    per level, so tiny tasks waste time on scheduling.  By default the frame
+    is coalesced to the fewest tasks that keep each under
+    ``rows_per_partition`` rows, which suits model searches: there many fits
+    run at once and fill the slots themselves.  A single large fit passes
+    ``spread=True`` to also use the cluster's parallel slots, keeping at
+    least ``min_rows_per_task`` rows per task.  At scale the row cap
+    dominates and a frame that already has enough partitions is only
+    coalesced.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    want = max(-(-rows // rows_per_partition), min(slots, max(1, rows // min_rows_per_task)))
+    want = -(-rows // rows_per_partition)
+    if spread:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        want = max(want, min(slots, max(1, rows // min_rows_per_task)))
+    want = max(1, want)
     have = df.rdd.getNumPartitions()
     if have == want:
         return df
