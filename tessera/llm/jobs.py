@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.credentials import KINDS, STRONG, find_credentials
 from tessera.llm.fertility import judge_quality
+from tessera.llm.language import identify_languages, train_tagger
+from tessera.llm.simhash import near_duplicates
 from tessera.llm.url_rules import host_rule, judge_urls
 from tessera.sources.tables import read_table
 
@@ -47,3 +49,22 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - left).cast("long").alias(f"n_{kind}") for kind, left in zip(KINDS, counts)]
     return found.select("doc_id", *counts[:3], F.sha2(_span_list(strong), 256).alias("base_sha256"),
                         _span_list(spans).alias("spans"), *counts[3:])
+
+
+def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest id."""
+    found = near_duplicates(read_table(spark, base_dir, "documents"), "doc_id", shingle=3, radius=2)
+    return found.withColumnRenamed("component", "component_id")
+
+
+def held_out(doc_id: Column) -> Column:
+    """The quarter of documents that no model learns from."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 4 == 2
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by a network that never saw the held-out quarter."""
+    docs = read_table(spark, base_dir, "documents")
+    tagger = train_tagger(docs.filter(~held_out(F.col("doc_id"))))
+    found = identify_languages(docs, "doc_id", tagger)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
