@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tessera.llm.credentials import KINDS, STRONG, find_credentials
 from tessera.llm.fertility import judge_quality
 from tessera.llm.language import identify_languages, train_tagger
+from tessera.llm.line_runs import remove_repeated_lines
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.url_rules import host_rule, judge_urls
+from tessera.llm.windows import remove_repeats
 from tessera.sources.tables import read_table
 
 #: Sites whose verdict is fixed; the longest host and path wins.
@@ -68,3 +70,15 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     tagger = train_tagger(docs.filter(~held_out(F.col("doc_id"))))
     found = identify_languages(docs, "doc_id", tagger)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def document_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words every document loses to passages of 35 words found elsewhere, and a digest of the rest."""
+    found = remove_repeats(read_table(spark, base_dir, "documents"), "doc_id", window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the line runs that an earlier one holds."""
+    docs = read_table(spark, base_dir, "documents")
+    return remove_repeated_lines(docs, "doc_id").select("doc_id", "text", "lines_removed", "lines_left")

@@ -18,14 +18,15 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text) if text else []
 
 
-def text_key(text: Column) -> list[Column]:
+def text_key(text: Column, *more: Column) -> list[Column]:
     """Two independent 64-bit hashes of a text, named ``key_a`` and ``key_b``.
 
     Together they name the text itself, so copies share a key and no row
-    needs an id.  A null text has the key of the empty one.
+    needs an id; with ``more`` columns, only rows that agree on those too.
+    A null text has the key of the empty one.
     """
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    return [F.xxhash64(text).alias("key_a"), F.xxhash64(F.lit("second"), text).alias("key_b")]
+    parts = [F.coalesce(text.cast("string"), F.lit("")), *more]
+    return [F.xxhash64(*parts).alias("key_a"), F.xxhash64(F.lit("second"), *parts).alias("key_b")]
 
 
 def map_rows(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
