@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.credentials import KINDS, STRONG, find_credentials
+from tessera.llm.decontaminate import find_leaks
 from tessera.llm.fertility import judge_quality
 from tessera.llm.language import identify_languages, train_tagger
 from tessera.llm.line_runs import remove_repeated_lines
@@ -82,3 +83,8 @@ def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the line runs that an earlier one holds."""
     docs = read_table(spark, base_dir, "documents")
     return remove_repeated_lines(docs, "doc_id").select("doc_id", "text", "lines_removed", "lines_left")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage and where it stands."""
+    return find_leaks(read_table(spark, base_dir, "documents"), "doc_id", read_table(spark, base_dir, "benchmark"))

@@ -11,11 +11,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import map_rows
-
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 #: Positions that the network reads in one go, in training and afterwards; a text is cut into such windows.
@@ -188,6 +186,15 @@ def train_tagger(df: DataFrame, label: str = "lang", text: str = "text", per_lab
     return tagger
 
 
+def language_of(tagger: ByteTagger, text: Column) -> Column:
+    """A struct of ``lang_pred`` and ``score`` for every text."""
+    @F.pandas_udf("lang_pred string, score double")
+    def label(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(tagger.label(list(bodies)), columns=["lang_pred", "score"])
+
+    return label(text.cast("string"))
+
+
 def identify_languages(df: DataFrame, key: str, tagger: ByteTagger, text: str = "text") -> DataFrame:
     """One row per input row: ``key``, ``lang_pred`` and ``score`` (0 to 1).
 
@@ -195,12 +202,11 @@ def identify_languages(df: DataFrame, key: str, tagger: ByteTagger, text: str =
     with score 0; repeated rows each get their row; other columns are not
     read.
     """
-    def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = tagger.label(list(pdf["body"]))
-        return pd.DataFrame({"row_key": pdf["row_key"], "lang_pred": pd.Series([f[0] for f in found], dtype=object),
-                             "score": pd.Series([f[1] for f in found], dtype=float)})
-
-    kind = df.schema[key].dataType.simpleString()
-    rows = df.select(F.col(key).alias("row_key"), F.col(text).cast("string").alias("body"))
-    found = map_rows(rows, label, f"row_key {kind}, lang_pred string, score double", chars=2_000_000, text="body")
-    return found.withColumnRenamed("row_key", key)
+    return df.select(F.col(key), language_of(tagger, F.col(text)).alias("found")).select(key, "found.*")
+
+
+def keep_languages(df: DataFrame, tagger: ByteTagger, text: str = "text", least_score: float = 0.4) -> DataFrame:
+    """The rows of ``df``, with all columns, whose language is known with at
+    least ``least_score``; texts called ``und`` go."""
+    found = language_of(tagger, F.col(text))
+    return df.filter(found["score"] >= least_score)
