@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm.credentials import KINDS, STRONG, find_credentials
 from tessera.llm.decontaminate import find_leaks
-from tessera.llm.fertility import judge_quality
+from tessera.llm.fertility import judge_quality, read_vocabulary
 from tessera.llm.language import identify_languages, train_tagger
 from tessera.llm.line_runs import remove_repeated_lines
+from tessera.llm.pieces import encode_pieces
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.url_rules import host_rule, judge_urls
 from tessera.llm.windows import remove_repeats
@@ -88,3 +89,10 @@ def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the passage and where it stands."""
     return find_leaks(read_table(spark, base_dir, "documents"), "doc_id", read_table(spark, base_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, decoded again to see that nothing is lost."""
+    model = read_vocabulary("piece_bpe_32k.model")
+    found = encode_pieces(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
+    return found.select("doc_id", "n_pieces", "round_trip", "pieces")
