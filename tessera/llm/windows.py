@@ -21,8 +21,8 @@ from tessera.plans.common import persist_table
 
 #: Words in the groups whose hashes compete to be the minimiser.
 GROUP = 8
-#: Buckets with more packed strings are counted window by window across tasks.
-SPLIT_ABOVE = 1000
+#: Buckets with more packed strings (some 3 MB, 60 MB when sorted) are counted window by window across tasks.
+SPLIT_ABOVE = 10_000
 KEYS = ["key_a", "key_b"]
 
 
