@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.llm.credentials import KINDS, STRONG, find_credentials
 from tessera.llm.decontaminate import find_leaks
 from tessera.llm.fertility import judge_quality, read_vocabulary
+from tessera.llm.html_text import extract_text
 from tessera.llm.language import identify_languages, train_tagger
 from tessera.llm.line_runs import remove_repeated_lines
 from tessera.llm.pieces import encode_pieces
@@ -96,3 +97,9 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     model = read_vocabulary("piece_bpe_32k.model")
     found = encode_pieces(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
     return found.select("doc_id", "n_pieces", "round_trip", "pieces")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_text(read_table(spark, base_dir, "pages"), "page_id")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
