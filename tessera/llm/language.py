@@ -205,7 +205,7 @@ def identify_languages(df: DataFrame, key: str, tagger: ByteTagger, text: str =
     return df.select(F.col(key), language_of(tagger, F.col(text)).alias("found")).select(key, "found.*")
 
 
-def keep_languages(df: DataFrame, tagger: ByteTagger, text: str = "text", least_score: float = 0.4) -> DataFrame:
+def keep_languages(df: DataFrame, tagger: ByteTagger, text: str = "text", least_score: float = 0.35) -> DataFrame:
     """The rows of ``df``, with all columns, whose language is known with at
     least ``least_score``; texts called ``und`` go."""
     found = language_of(tagger, F.col(text))
