@@ -126,7 +126,8 @@ def remove_repeated_lines(df: DataFrame, key: str, text: str = "text", least_cha
             out.append(("\n".join(kept), len(drop), seen - len(drop)))
         return pd.DataFrame(out, columns=["text", "lines_removed", "lines_left"])
 
-    done = docs.join(gone, DOC, "left").select("row", cut("body", "gone").alias("cut"))
+    body = F.coalesce(F.col("row")[text].cast("string"), F.lit(""))
+    done = docs.drop("body").join(gone, DOC, "left").select("row", cut(body, "gone").alias("cut"))
     whole = F.when(F.col("row")[text].isNotNull(), F.col("cut.text")).alias(text)
     return done.select(*(whole if c == text else F.col("row")[c].alias(c) for c in names),
                        "cut.lines_removed", "cut.lines_left")
