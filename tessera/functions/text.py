@@ -36,7 +36,7 @@ def collapse_title(title: Column) -> Column:
 
 def split_whitespace(line: Column) -> Column:
     """Trim, then split on runs of white space; an empty line gives ['']."""
-    return F.split(F.trim(line), r"\s+")
+    return F.split(F.regexp_replace(line, r"^\s+|\s+$", ""), r"\s+")
 
 
 def parent_folder(path: Column) -> Column:

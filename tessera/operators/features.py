@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.profile import exact_quantiles
+
 # Above this many categories a code table is joined instead of inlined.
 INLINE_CATEGORY_LIMIT = 10_000
 
@@ -149,9 +151,7 @@ def quantile_band(x: Column, inner_edges: Sequence[float]) -> Column:
 
 def fit_quantile_edges(df: DataFrame, col: str, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> list:
     """Exact quantiles (linear interpolation) of the non-null values."""
-    row = df.agg(F.percentile(F.col(col).cast("double"),
-                              F.array(*[F.lit(p) for p in probs])).alias("q")).first()
-    return list(row.q) if row.q is not None else []
+    return exact_quantiles(df, [col], probs)[col] or []
 
 
 def math_row_sum(cols: Sequence[str]) -> Column:

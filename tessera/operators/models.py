@@ -28,29 +28,25 @@ from pyspark.sql import functions as F
 TREE_MEMORY_MB = 256
 
 
-def right_size(df: DataFrame, rows: int, rows_per_partition: int = 100_000,
-               min_rows_per_task: int = 5_000, spread: bool = False) -> DataFrame:
-    """Re-partition a training frame to suit iterative and tree learners.
-
-    Iterative optimisers launch one job per iteration and tree learners one
-    per level, so tiny tasks waste time on scheduling.  By default the frame
-    is coalesced to the fewest tasks that keep each under
-    ``rows_per_partition`` rows, which suits model searches: there many fits
-    run at once and fill the slots themselves.  A single large fit passes
-    ``spread=True`` to also use the cluster's parallel slots, keeping at
-    least ``min_rows_per_task`` rows per task.  At scale the row cap
-    dominates and a frame that already has enough partitions is only
-    coalesced.
+def right_size(df: DataFrame, rows: int, key: str | list[str], rows_per_partition: int = 100_000,
+               spread: bool = False, most_spread: int = 64) -> DataFrame:
+    """Lay out a training frame by its key, the same way on every cluster.
+
+    Tree learners draw their samples partition by partition, so a model
+    depends on which rows share a partition and on their order.  Rows are
+    placed by a hash of ``key`` and sorted by it; the number of partitions
+    follows from ``rows`` alone, never from the cores at hand.
+
+    Iterative learners launch one job per iteration or level, so tiny tasks
+    waste time: by default each task gets ``rows_per_partition`` rows.  A
+    single large fit passes ``spread=True`` to use up to ``most_spread``
+    tasks of 5,000 rows before that.
     """
     want = -(-rows // rows_per_partition)
     if spread:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        want = max(want, min(slots, max(1, rows // min_rows_per_task)))
-    want = max(1, want)
-    have = df.rdd.getNumPartitions()
-    if have == want:
-        return df
-    return df.coalesce(want) if have > want else df.repartition(want)
+        want = max(want, min(most_spread, rows // 5_000))
+    keys = [key] if isinstance(key, str) else key
+    return df.repartition(max(1, want), *keys).sortWithinPartitions(*keys)
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:

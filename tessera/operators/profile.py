@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,13 +81,57 @@ def all_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .select("column_name", "value", "frequency")
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                    buckets: int = 64) -> dict[str, list[float] | None]:
+    """Exact quantiles with linear interpolation, None for a column without values.
+
+    Rows are counted per value.  A sketch cuts each column into ranges of
+    about equal size, whose row counts tell which range holds each wanted
+    rank; only those ranges are sorted, each in a task of its own.
+    """
+    number = {c: F.col(c).cast("double").alias(c) for c in cols}
+    steps = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(*[F.percentile_approx(x, steps, 1000).alias(c) for c, x in number.items()]).first()
+    cut_map = F.create_map(*[x for c in cols for x in (
+        F.lit(c), F.array(*[F.lit(v) for v in sorted(set(cuts[c] or []))]).cast("array<double>"))])
+    counts = melt(df.select(*number.values()), [], cols).where(F.col("value").isNotNull()).groupBy(
+        "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("bucket", F.size(F.filter(
+        cut_map[F.col("column_name")], lambda cut: cut < F.col("value"))))
+    sizes = {(r.column_name, r.bucket): r.n for r in counts.groupBy("column_name", "bucket").agg(
+        F.sum("n").alias("n")).collect()}
+
+    totals = {c: sum(n for (name, _), n in sizes.items() if name == c) for c in cols}
+    wanted = []
+    for c in cols:
+        ranks = {r for p in probs if totals[c] for r in (math.floor(p * (totals[c] - 1)), math.ceil(p * (totals[c] - 1)))}
+        before = 0
+        for b in range(buckets):
+            size = sizes.get((c, b), 0)
+            wanted += [(c, b, r, r - before) for r in ranks if before <= r < before + size]
+            before += size
+    found: dict[tuple[str, int], float] = {}
+    if wanted:
+        places = df.sparkSession.createDataFrame(wanted, "column_name string, bucket int, rank long, place long")
+        inside = counts.join(F.broadcast(places.select("column_name", "bucket").distinct()), ["column_name", "bucket"])
+        upto = F.sum("n").over(Window.partitionBy("column_name", "bucket").orderBy("value"))
+        hits = inside.withColumn("upto", upto).join(F.broadcast(places), ["column_name", "bucket"]).where(
+            (F.col("place") < F.col("upto")) & (F.col("place") >= F.col("upto") - F.col("n")))
+        found = {(r.column_name, r["rank"]): r.value for r in hits.collect()}
+
+    def at(c: str, p: float) -> float:
+        place = p * (totals[c] - 1)
+        low, high = found[c, math.floor(place)], found[c, math.ceil(place)]
+        return low if low == high else low + (place - math.floor(place)) * (high - low)
+
+    return {c: [at(c, p) for p in probs] if totals[c] else None for c in cols}
+
+
 def numeric_summary(df: DataFrame, cols: Sequence[str],
                     quantiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """One row per column: count, missing, min, max, mean, stddev and exact quantiles.
 
-    One wide aggregate, so the input is scanned once.  ``percentile`` is
-    exact with linear interpolation; its buffer holds one counter per
-    distinct value, not per row.
+    Moments come from one wide aggregate, quantiles from ``exact_quantiles``.
     """
     aggs = []
     for c in cols:
@@ -99,11 +143,11 @@ def numeric_summary(df: DataFrame, cols: Sequence[str],
             F.max(x).alias(f"{c}__max"),
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__stddev"),
-            F.percentile(x, F.array(*[F.lit(q) for q in quantiles])).alias(f"{c}__q"),
         ]
     fields = [("count", "bigint"), ("missing", "bigint"), ("min", "double"), ("max", "double"),
               ("mean", "double"), ("stddev", "double"), ("q", "array<double>")]
-    wide = df.agg(*aggs)
+    exact = exact_quantiles(df, cols, quantiles)
+    wide = df.agg(*aggs).withColumns({f"{c}__q": F.lit(exact[c]).cast("array<double>") for c in cols})
     return _rows_per_column(wide, cols, fields)
 
 

@@ -8,6 +8,8 @@ same label space, and predictions are decoded back to names.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -149,10 +151,16 @@ class SpeciesData:
         split = split_random(labelled, KEY, test_fraction, seed)
         assembled = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(split)
         self.rows = assembled.count()
-        self.frame = models.right_size(assembled, self.rows).cache()
-        self.train = models.right_size(self.frame.where(F.col("split") == "train"), self.rows).cache()
+        self.frame = models.right_size(assembled, self.rows, KEY).cache()
+        self.train_rows = self.frame.where(F.col("split") == "train").count()
+        self.train = self.frame.where(F.col("split") == "train").cache()
         self.test = self.frame.where(F.col("split") == "test")
 
+    @cached_property
+    def gamma(self) -> float:
+        """Kernel width from the training measurements, computed once."""
+        return models.scale_gamma(self.train, MEASURES)
+
     def decode(self, prediction: Column) -> Column:
         names = F.array(*[F.lit(c) for c in self.codes])
         return F.element_at(names, prediction.cast("int") + 1)
@@ -180,7 +188,7 @@ def flower_random_forest(spark: SparkSession, base_dir: str, trees: int = 100) -
 
 def flower_svm_linear(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFrame:
     """One-vs-rest linear SVM with C = 1 on unscaled measurements."""
-    return _fit_predict(spark, base_dir, lambda d: models.linear_svm(C, d.train.count()))
+    return _fit_predict(spark, base_dir, lambda d: models.linear_svm(C, d.train_rows))
 
 
 def flower_mlp(spark: SparkSession, base_dir: str, hidden: int = 20) -> DataFrame:
@@ -189,15 +197,16 @@ def flower_mlp(spark: SparkSession, base_dir: str, hidden: int = 20) -> DataFram
                         lambda d: models.mlp([len(MEASURES), hidden, len(d.codes)]))
 
 
-def rbf_svm(data: SpeciesData, C: float = 1.0, dims: int = 64, seed: int = SEED) -> Pipeline:
+def rbf_svm(data: SpeciesData, C: float = 1.0, dims: int = 64, seed: int = SEED,
+            rows: int | None = None) -> Pipeline:
     """RBF-kernel SVM through random Fourier features and a one-vs-rest linear SVM."""
     from pyspark.ml.feature import SQLTransformer
 
-    gamma = models.scale_gamma(data.train, MEASURES)
+    gamma = data.gamma
     feats = models.rbf_feature_sql(MEASURES, dims, gamma, seed)
     select = SQLTransformer(statement="SELECT *, " + ", ".join(feats) + " FROM __THIS__")
     assembler = VectorAssembler(inputCols=[f"rff_{k}" for k in range(dims)], outputCol="rff")
-    svm = models.linear_svm(C, data.train.count())
+    svm = models.linear_svm(C, rows or data.train_rows)
     svm.setFeaturesCol("rff")
     return Pipeline(stages=[select, assembler, svm])
 
@@ -208,11 +217,12 @@ def flower_svm_kernel(spark: SparkSession, base_dir: str, C: float = 1.0) -> Dat
 
 # ---------------------------------------------------------------- searches
 
-def fold_table(data: SpeciesData, folds: int, repeats: int, seed: int = SEED) -> DataFrame:
-    """Training rows with (repeat, fold) assignments, cached for the search."""
-    assigned = kfold_stratified(data.train, KEY, CLASS, folds, repeats, seed) \
-        .select("repeat", "fold", "features", "label")
-    return models.right_size(assigned, data.rows * repeats).cache()
+def fold_table(data: SpeciesData, folds: int, repeats: int, seed: int = SEED,
+               rows: DataFrame | None = None) -> DataFrame:
+    """All flowers, or ``rows``, with (repeat, fold) assignments, cached for the search."""
+    assigned = kfold_stratified(data.frame if rows is None else rows, KEY, CLASS, folds, repeats, seed) \
+        .select("repeat", "fold", "features", "label", KEY, *MEASURES)
+    return models.right_size(assigned, data.rows * repeats, [KEY, "repeat"]).cache()
 
 
 TREE_GRID = tuning.grid(max_depth=list(range(3, 9)), min_leaf=list(range(2, 8)))
@@ -223,7 +233,7 @@ def flower_tune_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tree depth 3..8 x leaf size 2..7 by 3-fold x 3-repeat stratified accuracy."""
     data = SpeciesData(flowers(spark, base_dir))
     folds = fold_table(data, 3, 3)
-    scores = tuning.cross_validated_accuracy(
+    scores = tuning.cross_validated_trees(
         lambda p: models.decision_tree(max_depth=p["max_depth"], min_leaf=p["min_leaf"]),
         TREE_GRID, folds)
     best = tuning.best_index(scores)
@@ -238,7 +248,7 @@ def flower_tune_random(spark: SparkSession, base_dir: str, draws: int = 10) -> D
     data = SpeciesData(flowers(spark, base_dir))
     folds = fold_table(data, 3, 3)
     cands = tuning.random_draws(FOREST_SPACE, draws, SEED)
-    scores = tuning.cross_validated_accuracy(
+    scores = tuning.cross_validated_trees(
         lambda p: models.random_forest(trees=p["trees"], max_depth=p["max_depth"]), cands, folds)
     best = tuning.best_index(scores)
     rows = [(i + 1, p["trees"], p["max_depth"], float(s), i == best)

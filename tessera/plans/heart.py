@@ -112,7 +112,7 @@ def heart_logistic(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFr
     feats = RiskFeatures(clean)
     train = feats.transform(clean)
     n = train.count()
-    train = models.right_size(train, n, spread=True).cache()
+    train = models.right_size(train, n, KEY, spread=True).cache()
     model = models.logistic_regression(C, n).fit(train)
     scored = model.transform(feats.transform(df))
     prob = models.positive_probability(scored)
@@ -129,7 +129,7 @@ def heart_risk_best_model(spark: SparkSession, base_dir: str, seed: int = SEED)
     feats = RiskFeatures(train_raw)
     train = feats.transform(train_raw)
     n = train.count()
-    train = models.right_size(train, n, spread=True).cache()
+    train = models.right_size(train, n, KEY, spread=True).cache()
     test = feats.transform(df.where(F.col("split") == "test")).cache()
     candidates = [
         ("logistic_regression", models.logistic_regression(1.0, n)),

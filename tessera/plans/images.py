@@ -29,7 +29,7 @@ def images(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid(df: DataFrame) -> DataFrame:
-    return df.where(im.full_pixel_count())
+    return df.where(im.full_pixel_count() & im.pixels_in_range())
 
 
 def image_path_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,10 +80,8 @@ def labelled_images(df: DataFrame) -> DataFrame:
     folder = parent_folder(F.col("path"))
     label_final = F.coalesce(F.col("label"), F.when(folder == "yes", F.lit(1)).when(folder == "no", F.lit(0))
                              .cast("bigint"))
-    in_range = F.coalesce(F.forall("pixels", lambda p: F.coalesce((p >= 0) & (p <= 255), F.lit(False))),
-                          F.lit(False))
     reason = (F.when(~im.full_pixel_count(), F.lit("pixel_count"))
-              .when(~in_range, F.lit("pixel_range"))
+              .when(~F.coalesce(im.pixels_in_range(), F.lit(False)), F.lit("pixel_range"))
               .when(label_final.isNull(), F.lit("label")))
     return df.withColumn("label_final", label_final).withColumn("reason", reason) \
         .withColumn("valid", F.col("reason").isNull())
@@ -126,8 +124,8 @@ def image_filter_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- classifiers on pixels
 
-def pixel_frame(df: DataFrame) -> DataFrame:
-    return df.select(KEY, "split", F.col("label").cast("double").alias("label"),
+def pixel_frame(df: DataFrame, *more: str) -> DataFrame:
+    return df.select(KEY, "split", *more, F.col("label").cast("double").alias("label"),
                      array_to_vector(im.scaled_pixels()).alias("features"))
 
 
@@ -140,7 +138,7 @@ def softmax_model(reg: float = 1e-3, iters: int = 100) -> LogisticRegression:
 def _fit_pixels(df: DataFrame):
     train = pixel_frame(df.where(F.col("split") == "train"))
     n = train.count()
-    train = models.right_size(train, n, rows_per_partition=20_000).cache()
+    train = models.right_size(train, n, KEY, rows_per_partition=20_000).cache()
     model = softmax_model().fit(train)
     train.unpersist()
     return model
@@ -181,7 +179,7 @@ def scan_image_head(spark: SparkSession, base_dir: str, hidden: int = 64) -> Dat
     feats = scan_features(spark, base_dir).cache()
     dims = (32 // 4) ** 2 * 3
     train = feats.where(F.col("split") == "train")
-    model = models.mlp([dims, hidden, 2], max_iter=200).fit(models.right_size(train, train.count()))
+    model = models.mlp([dims, hidden, 2], max_iter=200).fit(models.right_size(train, train.count(), KEY))
     out = model.transform(feats).select(KEY, F.col("prediction").cast("int").alias("predicted"))
     return out
 
@@ -198,8 +196,8 @@ def mlp_learning_curve(spark: SparkSession, base_dir: str, epochs: int = 5, iter
                                                  & (F.col("split") == "train")))
     roles = split_tail(digits.select(KEY, "dataset", "split", "label", "pixels", "height", "width", "channels"),
                        KEY, ["dataset"], 0.2)
-    frame = pixel_frame(roles).join(roles.select(KEY, "role"), KEY)
-    frame = models.right_size(frame, frame.count(), rows_per_partition=20_000).cache()
+    frame = pixel_frame(roles, "role")
+    frame = models.right_size(frame, frame.count(), KEY, rows_per_partition=20_000).cache()
     train = frame.where(F.col("role") == "train")
     layers = [28 * 28, hidden, CLASSES]
     weights = None

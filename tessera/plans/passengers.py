@@ -208,7 +208,7 @@ def fit_survival_model(train: DataFrame):
 
     features = SurvivalFeatures(train)
     prepared = features.transform(train)
-    prepared = right_size(prepared, prepared.count(), spread=True).cache()
+    prepared = right_size(prepared, prepared.count(), "passenger_id", spread=True).cache()
     model = survival_pipeline().fit(prepared)
     prepared.unpersist()
     return features, model

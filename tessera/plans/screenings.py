@@ -121,7 +121,7 @@ def prepared_split(spark: SparkSession, base_dir: str, seed: int = SEED):
     feats = ScreeningFeatures(train)
     tr = feats.transform(balanced)
     n = tr.count()
-    return feats, models.right_size(tr, n, spread=True).cache(), feats.transform(test).cache(), n, split
+    return feats, models.right_size(tr, n, [KEY, "copy"], spread=True).cache(), feats.transform(test).cache(), n, split
 
 
 def _auc(model, test: DataFrame) -> float:

@@ -42,8 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and cut lineage there.  A cluster names
-    this folder; only when it is unset (a laptop or a test run) do we make a
-    fresh local one and register it, so every run gets its own folder.
+    this folder; only when it is unset in local mode (a laptop or a test run)
+    do we make a fresh local one and register it.
     """
     conf = spark.conf.get(CHECKPOINT_CONF, None)
     if conf:
@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="tessera-")
     spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)

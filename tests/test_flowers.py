@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import metrics
+from tessera.operators import metrics, models, tuning
 from tessera.plans import flowers as fl
 from tests.support import assert_matches_sql
 
@@ -61,3 +61,25 @@ def _holdout_accuracy(spark, base, job):
                                        (fl.flower_mlp, 0.8)], ids=lambda x: getattr(x, "__name__", str(x)))
 def test_classifiers_reach_quality(spark, sf001, job, floor):
     assert _holdout_accuracy(spark, sf001, job) >= floor
+
+
+def test_shared_trees_score_like_trees_grown_apart(spark, sf001):
+    data = fl.SpeciesData(fl.flowers(spark, sf001))
+    folds = fl.fold_table(data, 3, 1)
+    candidates = [{"max_depth": d, "min_leaf": leaf} for d in (1, 2, 4) for leaf in (2, 6)]
+
+    def make(p):
+        return models.decision_tree(p["max_depth"], p["min_leaf"])
+
+    shared = tuning.cross_validated_trees(make, candidates, folds)
+    assert shared == pytest.approx(tuning.cross_validated_accuracy(make, candidates, folds), abs=1e-9)
+
+
+@pytest.mark.parametrize("job,key,count", [(fl.flower_tune_grid, ["max_depth", "min_leaf"], 36),
+                                           (fl.flower_tune_random, ["trees", "max_depth"], 10)])
+def test_searches_mark_the_first_best_candidate(spark, sf001, job, key, count):
+    rows = job(spark, sf001).collect()
+    assert len({tuple(r[k] for k in key) for r in rows}) == len(rows) == count
+    top = max(r.mean_accuracy for r in rows)
+    assert [r.best for r in rows].index(True) == [r.mean_accuracy for r in rows].index(top)
+    assert sum(r.best for r in rows) == 1 and top >= 0.85

@@ -95,3 +95,10 @@ def test_csv_keeps_quotes_commas_and_spaces(spark, tmp_path):
     back = {r.id: r.name for r in read_csv(spark, path, "id bigint, name string").collect()}
     # An empty field is missing on reading, so the empty name comes back as NULL.
     assert back == {1: rows[0][1], 2: None, 3: None, 4: rows[3][1]}
+
+
+def test_predictions_do_not_depend_on_how_the_table_is_laid_out(spark, sf001):
+    table = p.passengers(spark, sf001)
+    laid_out = [table.repartition(n, "ticket") for n in (3, 11)]
+    one, two = ({r.passenger_id: r.prediction for r in p.score_passengers(df).collect()} for df in laid_out)
+    assert one == two
