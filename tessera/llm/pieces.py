@@ -23,7 +23,7 @@ SPACE = "▁"
 #: Stands for a NUL in the text, since a NUL ends a word in the index; no text can hold a lone surrogate.
 NUL = "\ud800"
 #: Characters of text that share one suffix array.
-BATCH_CHARS = 6_000_000
+BATCH_CHARS = 1_000_000
 #: Places in the table of remembered piece pairs.
 REMEMBERED = 1 << 20
 

@@ -30,16 +30,17 @@ def text_key(text: Column, *more: Column) -> list[Column]:
 
 
 def map_rows(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
-             chars: int = 8_000_000, text: str | None = None) -> DataFrame:
-    """Apply ``function`` to Arrow batches of ``df``, split further so that one
-    call sees about ``chars`` characters of column ``text``, or one row."""
+             chars: int = 4_000_000) -> DataFrame:
+    """Apply ``function`` to Arrow batches of ``df``.  If there is a column
+    ``body``, they are split further: one call then sees about ``chars``
+    characters of it, or one row."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if text is None or not len(pdf):
+            if "body" not in pdf or not len(pdf):
                 yield function(pdf)
                 continue
-            block = pdf[text].str.len().fillna(0).cumsum() // chars
+            block = pdf["body"].str.len().fillna(0).cumsum() // chars
             for _, part in pdf.groupby(block, sort=False):
                 yield function(part.reset_index(drop=True))
 
