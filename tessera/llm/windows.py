@@ -124,12 +124,11 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", window: int = 35
     rows = df.select(F.col(key).alias("row_key"), body.alias("body"), *text_key(F.col(text)))
 
     def runs(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        for a, b, body in zip(pdf["key_a"], pdf["key_b"], pdf["body"]):
-            bucket, start, n, seen = packed_runs(words_of(body), window)
-            parts.append(pd.DataFrame({"bucket": bucket, "key_a": a, "key_b": b, "start": start, "n": n,
-                                            "seen": seen}))
-        return pd.concat(parts) if parts else pd.DataFrame(columns=["bucket", *KEYS, "start", "n", "seen"])
+        found = [packed_runs(words_of(body), window) for body in pdf["body"]]
+        counts = [len(bucket) for bucket, *_ in found]
+        parts = [np.concatenate(part) for part in zip(*found)] if found else [np.empty(0, np.int64)] * 4
+        return pd.DataFrame({"bucket": parts[0], **{key: np.repeat(pdf[key].to_numpy(), counts) for key in KEYS},
+                             "start": parts[1], "n": parts[2], "seen": parts[3]})
 
     # First only numbers travel: which minimisers occur in more than one place?
     placed = map_rows(rows.select(*KEYS, "body"), runs, "bucket long, key_a long, key_b long, start int, n int,"
@@ -159,8 +158,11 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", window: int = 35
         out = []
         for row, body, spans in zip(pdf["row_key"], pdf["body"], pdf["found"]):
             words = words_of(body)
+            if spans is None:
+                out.append((row, len(words), 0, " ".join(words)))
+                continue
             gone = np.zeros(len(words) + 1, np.int64)
-            for span in spans if spans is not None else ():
+            for span in spans:
                 starts = span["start"] + np.asarray(span["offsets"])
                 np.add.at(gone, starts, 1)
                 np.add.at(gone, starts + window, -1)
