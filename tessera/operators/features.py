@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.profile import exact_quantiles
+from tessera.operators.relational import broadcast_if_small
 
 # Above this many categories a code table is joined instead of inlined.
 INLINE_CATEGORY_LIMIT = 10_000
@@ -36,7 +37,7 @@ def apply_group_means(df: DataFrame, means: DataFrame, group_col: str, value_col
                       places: int | None = 4) -> DataFrame:
     """Fill NULLs with their group's fitted mean (rounded); groups without a mean stay NULL."""
     fill = F.round("_group_mean", places) if places is not None else F.col("_group_mean")
-    return (df.join(means, on=group_col, how="left")
+    return (df.join(broadcast_if_small(means), on=group_col, how="left")
             .withColumn(value_col, F.coalesce(F.col(value_col), fill))
             .drop("_group_mean"))
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows, which is counted first."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def project_range(df: DataFrame, start: int | str, end: int | str | None = None) -> DataFrame:
     """Columns by position (end excluded) or by name range (end included)."""
     cols = df.columns

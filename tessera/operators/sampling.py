@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import HASH_BITS, seeded_hash
+from tessera.operators.relational import broadcast_if_small
 
 DEFAULT_BUCKETS = 256
 
@@ -136,23 +137,12 @@ def kfold_stratified(df: DataFrame, key: str, class_col: str, folds: int, repeat
 def split_tail(df: DataFrame, order_col: str, group_cols: Sequence[str], fraction: float,
                tail_label: str = "validation", head_label: str = "train",
                role_col: str = "role") -> DataFrame:
-    """Label the last ceil(fraction * n) rows by ``order_col`` inside each group.
-
-    Buckets are equal-width ranges of the order column, which keep the rank
-    distributed without assuming anything about key density.
-    """
-    bounds = df.groupBy(*group_cols).agg(F.min(order_col).alias("_lo"),
-                                         F.max(order_col).alias("_hi"),
-                                         F.count(F.lit(1)).alias("_cnt"))
-    with_b = df.join(F.broadcast(bounds) if len(group_cols) else bounds,
-                     on=list(group_cols), how="inner")
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)) / F.lit(float(DEFAULT_BUCKETS))
-    bucket = F.floor((F.col(order_col) - F.col("_lo")) / width).cast("long")
-    ranked = distributed_rank(with_b, group_cols, [F.col(order_col)], bucket)
+    """Label the last ceil(fraction * n) rows by ``order_col`` inside each group."""
+    ranked = split_key_rank(df, order_col, group_cols, count_col="_cnt")
     tail = F.ceil(F.round(F.col("_cnt") * F.lit(fraction), 9))
     return (ranked.withColumn(role_col, F.when(F.col("rank") > F.col("_cnt") - tail,
                                                F.lit(tail_label)).otherwise(F.lit(head_label)))
-            .drop("rank", "_lo", "_hi", "_cnt"))
+            .drop("rank", "_cnt"))
 
 
 def oversample_smallest(df: DataFrame, key: str, class_col: str, seed: int | str,
@@ -197,10 +187,16 @@ def assign_batches(df: DataFrame, key: str, batch_size: int, epochs: int, seed:
 
 
 def split_key_rank(df: DataFrame, key: str, group_cols: Sequence[str],
-                   rank_col: str = "rank") -> DataFrame:
-    """Rank by the key itself inside groups, with equal-width key buckets."""
-    bounds = df.groupBy(*group_cols).agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    with_b = df.join(bounds, on=list(group_cols), how="inner")
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1)) / F.lit(float(DEFAULT_BUCKETS))
-    bucket = F.floor((F.col(key) - F.col("_lo")) / width).cast("long")
-    return distributed_rank(with_b, group_cols, [F.col(key)], bucket, rank_col).drop("_lo", "_hi")
+                   rank_col: str = "rank", count_col: str | None = None) -> DataFrame:
+    """Rank by the key itself inside groups; with ``count_col`` also each group's size.
+
+    A sketch of each group's keys cuts it into ranges of about equal row
+    counts, so one far-off key does not put all others into one range.
+    """
+    steps = [i / DEFAULT_BUCKETS for i in range(1, DEFAULT_BUCKETS)]
+    cuts = df.groupBy(*group_cols).agg(F.array_distinct(F.percentile_approx(key, steps, 10 * DEFAULT_BUCKETS)).alias("_cuts"),
+                                       F.count(F.lit(1)).alias("_size"))
+    placed = df.join(broadcast_if_small(cuts), on=list(group_cols), how="inner")
+    bucket = F.size(F.filter("_cuts", lambda cut: cut < F.col(key))).cast("long")
+    ranked = distributed_rank(placed, group_cols, [F.col(key)], bucket, rank_col).drop("_cuts")
+    return ranked.withColumnRenamed("_size", count_col) if count_col else ranked.drop("_size")

@@ -93,6 +93,20 @@ def beer_name_distinct_approx(spark: SparkSession, base_dir: str, min_beers: int
     return per.where(F.col("beers") >= min_beers)
 
 
+def beer_state_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Breweries, beers, mean alcohol, median bitterness and commonest style per state."""
+    df = beers_with_breweries(spark, base_dir).withColumn("state", F.trim("state"))
+    styles = df.where(F.col("style").isNotNull()).groupBy("state", "style").agg(F.count(F.lit(1)).alias("n"))
+    top = styles.groupBy("state").agg(F.min_by("style", F.struct((-F.col("n")).alias("f"), "style")).alias("top_style"))
+    # Equal bitterness values are counted first: a state's median then weighs distinct values, not beers.
+    ibu = df.where(F.col("ibu").isNotNull()).groupBy("state", "ibu").agg(F.count(F.lit(1)).alias("n"))
+    median = ibu.groupBy("state").agg(F.percentile("ibu", F.lit(0.5), F.col("n")).alias("median_ibu"))
+    sizes = df.groupBy("state").agg(F.count_distinct("brewery_id").alias("breweries"),
+                                    F.count(F.lit(1)).alias("beers"), F.avg("abv").alias("mean_abv"))
+    return sizes.join(median, "state", "left").join(top, "state", "left").select(
+        "state", "breweries", "beers", "mean_abv", "median_ibu", "top_style")
+
+
 _JOINED_SQL = """
   SELECT b.beer_id, b.name AS name_beer, b.style, b.abv, b.ibu, b.ounces, b.brewery_id,
          w.name AS name_brewery, w.city, w.state
@@ -207,3 +221,12 @@ FROM u
 JOBS = ["beer_brewery_join", "beer_catalogue_profile", "beer_abv_histogram", "beer_abv_modes",
         "beer_style_counts", "beer_text_describe", "brewery_column_kinds", "beer_quantiles_approx",
         "beer_name_distinct_approx"]
+
+BEER_STATE_PROFILE_SQL = """
+WITH j AS (SELECT trim(w.state) AS state, b.* FROM beers b JOIN breweries w USING (brewery_id)),
+t AS (SELECT state, arg_min(style, (-n, encode(style))) AS top_style
+      FROM (SELECT state, style, count(*) AS n FROM j WHERE style IS NOT NULL GROUP BY ALL) GROUP BY state)
+SELECT j.state, count(DISTINCT brewery_id) AS breweries, count(*) AS beers, avg(abv) AS mean_abv,
+       median(ibu) AS median_ibu, any_value(t.top_style) AS top_style
+FROM j LEFT JOIN t USING (state) GROUP BY j.state
+"""

@@ -20,7 +20,8 @@ from tessera.functions.text import percent_text
 from tessera.operators import metrics, models, profile, tuning
 from tessera.operators.features import apply_label_codes, fit_label_codes
 from tessera.operators.sampling import kfold_stratified, split_random, split_stratified
-from tessera.plans.common import load, persist_table
+from tessera.plans.common import load, persist_table, save_run
+from tessera.session import shared_dir
 
 KEY = "flower_id"
 CLASS = "species"
@@ -258,6 +259,28 @@ def flower_tune_random(spark: SparkSession, base_dir: str, draws: int = 10) -> D
                                        "mean_accuracy double, best boolean")
 
 
+# Petal length limits of three simple rules: below the first is setosa, below the second versicolor.
+SHEET_RULES = {"model_1": (2.5, 4.85), "model_2": (2.5, 4.75), "model_3": (2.0, 5.5)}
+
+
+def flower_score_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores of three rules on odd (Train) and even (Test) flower ids, one column
+    per model, saved as a table and read back; a rerun replaces the table."""
+    df = flowers(spark, base_dir)
+    length = F.col("petal_length_cm")
+    scored = df.select(CLASS, F.when(F.col(KEY) % 2 != 0, "Train").otherwise("Test").alias("split"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("model"), F.when(length < a, SETOSA).when(length < b, VERSICOLOR)
+                 .otherwise(VIRGINICA).alias("predicted")) for name, (a, b) in SHEET_RULES.items()])))
+    table = metrics.weighted_scores(scored, CLASS, "predicted", ["model", "split"])
+    names = {"Precision": "precision", "Recall": "recall", "Accuracy": "accuracy", "F1": "f1"}
+    long = table.select("model", F.inline(F.array(*[F.struct(
+        F.concat(F.lit(f"{title} "), "split").alias("score"), F.col(c).alias("value")) for title, c in names.items()])))
+    wide = long.groupBy("score").pivot("model", list(SHEET_RULES)).agg(F.first("value"))
+    rows = spark.createDataFrame([(f"{t} {part}",) for t in names for part in ("Train", "Test")], "score string")
+    out_dir = out_dir or shared_dir(spark).rstrip("/") + "/flower_score_sheet"
+    return save_run(rows.join(wide, "score", "left"), out_dir)
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 _RULE_SQL = ("CASE WHEN petal_length_cm < {s} THEN 'Iris-setosa' WHEN petal_length_cm < {l} "

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_sql
-from tessera.operators import metrics, models, profile
+from tessera.operators import relational, metrics, models, profile
 from tessera.operators.features import (apply_fill, apply_standard_scaler, fit_most_frequent,
                                         fit_standard_scaler)
 from tessera.operators.sampling import split_random
@@ -148,6 +148,30 @@ def heart_risk_best_model(spark: SparkSession, base_dir: str, seed: int = SEED)
                                  "model string, accuracy double, selected boolean")
 
 
+FLAGS = ["male", "current_smoker", "bp_meds", "prevalent_stroke", "prevalent_hyp", "diabetes"]
+
+
+def heart_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Present and missing values of every column before imputation; NaN counts as missing."""
+    df = checks(spark, base_dir)
+    df = df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+    return profile.missing_profile(df).select("column_name", "present", "missing", "missing_pct")
+
+
+def melt_heart_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record and 0/1 flag, with the outcome repeated."""
+    df = checks(spark, base_dir).select(KEY, LABEL, *[F.col(c).cast("double").alias(c) for c in FLAGS])
+    return profile.melt(df, [KEY, LABEL], FLAGS, "flag", "value")
+
+
+def heart_features_head(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
+    """The first records in key order, split by column position into features and label."""
+    df = relational.head(checks(spark, base_dir).drop("education"), KEY, rows)
+    features = relational.project_range(df, 1, len(df.columns) - 1).columns
+    return df.select(KEY, F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
+                     F.col(df.columns[-1]).alias("chd")).orderBy(KEY)
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 _MEASURES = ["male", "age", "education", "current_smoker", "cigs_per_day", "bp_meds",
@@ -226,3 +250,13 @@ SELECT (tp::DOUBLE / NULLIF(pos, 0) + tn::DOUBLE / NULLIF(neg, 0)) / 2 AS roc_au
 JOBS = ["heart_correlation_matrix", "heart_box_stats", "heart_describe_numeric", "heart_outlier_filter",
         "heart_impute_most_frequent", "heart_standard_scale", "heart_split_random", "heart_rule_roc_auc",
         "heart_logistic", "heart_risk_best_model"]
+
+HEART_MISSING_PROFILE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count_if(x.{c} IS NOT NULL AND NOT isnan(x.{c}::DOUBLE))::BIGINT AS present,
+       (count(*) - count_if(x.{c} IS NOT NULL AND NOT isnan(x.{c}::DOUBLE)))::BIGINT AS missing,
+       100.0::DOUBLE * (count(*) - count_if(x.{c} IS NOT NULL AND NOT isnan(x.{c}::DOUBLE))) / nullif(count(*), 0)
+         AS missing_pct
+FROM heart_checks x""" for c in [KEY, *_MEASURES])
+
+MELT_HEART_FLAGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT record_id, ten_year_chd, '{c}' AS flag, {c}::DOUBLE AS value FROM heart_checks" for c in FLAGS)

@@ -110,6 +110,18 @@ def housing_regression_eval(spark: SparkSession, base_dir: str, train_fraction:
     return result
 
 
+def housing_residuals(spark: SparkSession, base_dir: str, train_fraction: float = 0.6, seed: int = SEED) -> DataFrame:
+    """Predicted minus actual median value per complete record, fitted on the train part only."""
+    rec = complete(records(spark, base_dir), FEATURES + ["target"]).withColumn(
+        "key", F.concat_ws(":", "file_id", "record_no"))
+    split = split_random(rec, "key", 1.0 - train_fraction, seed, test_label="test", train_label="train")
+    split = persist_table(split, "housing-split")[0]
+    model = fit_ols(split.where(F.col("split") == "train").withColumnRenamed("target", "label"))
+    scored = model.transform(models.assemble(split, FEATURES))
+    return scored.select("file_id", "record_no", "split", "target", F.col("prediction").alias("predicted"),
+                         (F.col("prediction") - F.col("target")).alias("residual"))
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 _FIELDS_SQL = ", ".join(

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import hash_sql
 from tessera.functions.text import parent_folder
 from tessera.operators import images as im
-from tessera.operators import metrics, models
+from tessera.operators import metrics, models, tuning
 from tessera.operators.features import one_hot
-from tessera.operators.sampling import assign_batches, split_tail
+from tessera.operators.sampling import assign_batches, kfold_stratified, split_tail
 from tessera.plans.common import load, persist_table
 from tessera.session import fresh_subdir
 
@@ -135,11 +135,17 @@ def softmax_model(reg: float = 1e-3, iters: int = 100) -> LogisticRegression:
                               standardization=False)
 
 
+PENALTIES = tuning.grid(reg=[1e-3, 1e-2, 1e-1])
+
+
 def _fit_pixels(df: DataFrame):
+    """Fit on the training images, with the penalty that cross-validation on them prefers."""
     train = pixel_frame(df.where(F.col("split") == "train"))
     n = train.count()
     train = models.right_size(train, n, KEY, rows_per_partition=20_000).cache()
-    model = softmax_model().fit(train)
+    folds = kfold_stratified(train, KEY, "label", 3, 1, SEED)
+    scores = tuning.cross_validated_accuracy(lambda p: softmax_model(p["reg"]), PENALTIES, folds)
+    model = softmax_model(PENALTIES[tuning.best_index(scores)]["reg"]).fit(train)
     train.unpersist()
     return model
 

@@ -22,7 +22,7 @@ from tessera.operators.features import (apply_group_means, fill_constants, fit_g
 from tessera.operators.models import TREE_MEMORY_MB
 from tessera.operators.sampling import split_random
 from tessera.plans.common import load
-from tessera.session import fresh_subdir
+from tessera.session import fresh_subdir, shared_dir
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import SCHEMAS, table_path
 from tessera.streaming.scoring import score_file_stream
@@ -154,6 +154,47 @@ def passenger_fill_constants(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("passenger_id", "embarked", "cabin", "fare", "age")
 
 
+def passenger_survival_rate_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled passengers and survival rate per age band and per fare band."""
+    df = labelled(passengers(spark, base_dir))
+    fare = quantile_band(F.col("fare"), fit_quantile_edges(df, "fare")).cast("string")
+    long = df.select(LABEL, F.inline(F.array(
+        F.struct(F.lit("age").alias("kind"), age_band(F.col("age")).alias("band")),
+        F.struct(F.lit("fare").alias("kind"), fare.alias("band")))))
+    return long.where(F.col("band").isNotNull()).groupBy("kind", "band").agg(
+        F.count(F.lit(1)).alias("passengers"), F.avg(F.col(LABEL).cast("double")).alias("survival_rate"))
+
+
+# Title groups as numbers: first Mr, Miss, Mrs and Master, then the nobility, then other rare titles.
+TITLE_CODES = {1: ["Mr"], 2: ["Miss", "Mlle", "Ms"], 3: ["Mrs", "Mme"], 4: ["Master"], 5: ["Countess", "Sir"],
+               6: ["Lady", "Capt", "Col", "Don", "Dr", "Major", "Rev", "Jonkheer", "Dona"]}
+# The age band that stands in for an unknown age, by title code.
+AGE_BY_TITLE = {1: 5, 2: 4, 3: 6, 4: 1, 5: 6, 6: 6}
+
+
+def passenger_model_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric model features of labelled and unlabelled passengers by one set of rules.
+
+    Fare statistics come from labelled passengers only.
+    """
+    df = passengers(spark, base_dir)
+    means, edges = fit_group_means(labelled(df), "pclass", "fare"), fit_quantile_edges(labelled(df), "fare")
+    df = apply_group_means(df, means, "pclass", "fare", places=4)
+    title = extract_title(F.col("name"))
+    title_code = F.coalesce(*[F.when(title.isin(names), F.lit(code)) for code, names in TITLE_CODES.items()], F.lit(0))
+    age = F.coalesce("age", F.lit(-0.5))
+    known = F.coalesce(*[F.when((age > low) & (age <= high), F.lit(code)) for code, (low, high) in enumerate(
+        zip(AGE_BAND_EDGES[1:-1], AGE_BAND_EDGES[2:]), start=1)])
+    by_title = F.coalesce(*[F.when(F.col("title_code") == code, F.lit(band)) for code, band in AGE_BY_TITLE.items()])
+    return df.withColumn("title_code", title_code).select(
+        "passenger_id", LABEL, "pclass", "title_code",
+        F.when(F.col("sex") == "male", 0).when(F.col("sex") == "female", 1).alias("sex_code"),
+        F.when((age > -1) & (age <= 0), by_title).otherwise(known).alias("age_code"),
+        "sibsp", "parch", quantile_band(F.col("fare"), edges).alias("fare_band"),
+        F.when(F.coalesce("embarked", F.lit("S")) == "S", 1).when(F.col("embarked") == "C", 2)
+        .when(F.col("embarked") == "Q", 3).alias("embarked_code"))
+
+
 # ---------------------------------------------------------------- survival model
 
 CATEGORICAL = ["title", "sex", "age_band", "embarked"]
@@ -237,18 +278,16 @@ def survival_prediction_file(spark: SparkSession, base_dir: str, out_dir: str |
     """Write a headed CSV (passenger_id, survived) for every unlabelled passenger.
 
     The validation accuracy of the same recipe on a hashed 80/20 split of the
-    labelled rows is written beside it.  Overwrite mode makes reruns replace
-    the files rather than append duplicates.
+    labelled rows is written beside it.  Without ``out_dir`` the files go to
+    a fixed place in the shared folder, where a rerun replaces them.
     """
     df = passengers(spark, base_dir)
-    out_dir = out_dir or fresh_subdir(spark, "survival_predictions")
-    accuracy = survival_validation_accuracy(df)
-    spark.createDataFrame([("validation_accuracy", float(accuracy))], "metric string, value double") \
-        .coalesce(1).write.mode("overwrite").csv(out_dir + "/metrics", header=True)
-    preds = score_passengers(df).select("passenger_id", F.col("prediction").alias("survived"))
-    preds.write.mode("overwrite").csv(out_dir + "/predictions", header=True)
-    return spark.read.schema("passenger_id bigint, survived int").csv(out_dir + "/predictions",
-                                                                       header=True)
+    out_dir = out_dir or shared_dir(spark).rstrip("/") + "/survival_predictions"
+    accuracy = spark.createDataFrame([("validation_accuracy", float(survival_validation_accuracy(df)))],
+                                     "metric string, value double")
+    save_run(accuracy.coalesce(1), out_dir + "/metrics", "csv", header="true")
+    return save_run(score_passengers(df).select("passenger_id", F.col("prediction").alias("survived")),
+                    out_dir + "/predictions", "csv", header="true")
 
 
 def passenger_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,7 +298,7 @@ def passenger_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passenger_stream_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int = 1000) -> DataFrame:
     """Score unlabelled passengers as passenger files arrive.
 
     The survival model is fitted once on the labelled rows of the table; a
@@ -407,3 +446,14 @@ JOBS = ["passenger_table_info", "passenger_missing_profile", "passenger_titles",
         "passenger_age_impute_by_title", "passenger_fare_impute", "passenger_fare_bands",
         "passenger_fill_constants", "survival_prediction_file", "passenger_batch_scoring",
         "passenger_stream_scoring", "passenger_csv_round_trip"]
+
+PASSENGER_SURVIVAL_RATE_BY_BAND_SQL = f"""
+WITH b AS (
+  SELECT 'age' AS kind, a.age_band AS band, p.survived
+  FROM passengers p JOIN ({PASSENGER_AGE_BANDS_SQL}) a USING (passenger_id) WHERE p.survived IS NOT NULL
+  UNION ALL
+  SELECT 'fare', f.fare_band::VARCHAR, p.survived
+  FROM passengers p JOIN ({PASSENGER_FARE_BANDS_SQL}) f USING (passenger_id) WHERE p.survived IS NOT NULL)
+SELECT kind, band, count(*) AS passengers, avg(survived::DOUBLE) AS survival_rate
+FROM b WHERE band IS NOT NULL GROUP BY kind, band
+"""

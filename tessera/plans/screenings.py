@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.binning import AGE_GROUP_BOUNDS, AGE_GROUP_LABELS, left_closed_groups
 from tessera.functions.hashing import hash_sql
@@ -22,6 +23,9 @@ from tessera.operators.features import (apply_label_codes, apply_standard_scaler
 from tessera.operators.features import math_row_sum
 from tessera.operators.sampling import oversample_smallest, split_random
 from tessera.plans.common import load
+from tessera.session import fresh_subdir
+from tessera.sources.tables import SCHEMAS, table_path
+from tessera.streaming.scoring import score_file_stream
 
 KEY = "screening_id"
 LABEL = "class_asd"
@@ -55,23 +59,27 @@ def screening_answer_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.count_by_class(df, ANSWERS + text_columns(df), LABEL, "screenings")
 
 
-def recode_and_encode(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
+class Recoding:
     """yes/no/? recode in every text column, integers where wholly numeric,
-    sorted label codes elsewhere.  Codes are fitted on ``fit_on`` (default
-    ``df``) so a test split never shapes them."""
-    cols = text_columns(df)
-    recoded = recode_yes_no_unknown(df, cols, unknown=("?", "others"))
-    fit_rec = recode_yes_no_unknown(fit_on, cols, unknown=("?", "others")) if fit_on is not None else recoded
-    numeric = wholly_numeric_columns(fit_rec, cols)
-    other = [c for c in cols if c not in numeric]
-    codes = fit_label_codes(fit_rec, other)
-    out = recoded.withColumns({c: F.col(c).try_cast("bigint") for c in numeric})
-    return apply_label_codes(out, codes)
+    sorted label codes elsewhere; fitted once, on the rows given."""
+
+    def __init__(self, fit_on: DataFrame):
+        self.columns = text_columns(fit_on)
+        recoded = self.recode(fit_on)
+        self.numeric = wholly_numeric_columns(recoded, self.columns)
+        self.codes = fit_label_codes(recoded, [c for c in self.columns if c not in self.numeric])
+
+    def recode(self, df: DataFrame) -> DataFrame:
+        return recode_yes_no_unknown(df, self.columns, unknown=("?", "others"))
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        return apply_label_codes(self.recode(df).withColumns(
+            {c: F.col(c).try_cast("bigint") for c in self.numeric}), self.codes)
 
 
 def screening_recode(spark: SparkSession, base_dir: str) -> DataFrame:
     df = screenings(spark, base_dir)
-    return recode_and_encode(df).select(KEY, "gender", "ethnicity", "jaundice", "autism",
+    return Recoding(df).encode(df).select(KEY, "gender", "ethnicity", "jaundice", "autism",
                                         "country_of_res", "used_app_before", "age_desc", "relation")
 
 
@@ -100,13 +108,13 @@ class ScreeningFeatures:
     """Recode, encode and scale, all fitted on the training rows."""
 
     def __init__(self, train: DataFrame):
-        self.train = train
-        enc = recode_and_encode(train)
+        self.recoding = Recoding(train)
+        enc = self.recoding.encode(train)
         self.features = [c for c in enc.columns if c not in NOT_FEATURES + [LABEL, "split", "copy"]]
         self.scale = fit_standard_scaler(enc, self.features)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        enc = recode_and_encode(df, fit_on=self.train)
+        enc = self.recoding.encode(df)
         scaled = apply_standard_scaler(enc, self.scale).fillna(0.0, subset=self.features)
         return models.assemble(scaled.withColumn("label", F.col(LABEL).cast("double")), self.features)
 
@@ -121,7 +129,8 @@ def prepared_split(spark: SparkSession, base_dir: str, seed: int = SEED):
     feats = ScreeningFeatures(train)
     tr = feats.transform(balanced)
     n = tr.count()
-    return feats, models.right_size(tr, n, [KEY, "copy"], spread=True).cache(), feats.transform(test).cache(), n, split
+    tr = models.right_size(tr.select(KEY, "copy", "features", "label"), n, [KEY, "copy"], spread=True)
+    return feats, tr.cache(), feats.transform(test).select(KEY, "features", "label").cache(), n, split
 
 
 def _auc(model, test: DataFrame) -> float:
@@ -147,11 +156,36 @@ def screening_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     a hard prediction for every distinct form."""
     feats, train, test, n, split = prepared_split(spark, base_dir)
     model = models.boosted_trees(rounds=100, max_depth=6, step=0.3).fit(train)
+    for d in (train, test, split):
+        d.unpersist()
     every = feats.transform(screenings(spark, base_dir))
     out = model.transform(every).select(KEY, F.col("prediction").cast("int").alias("prediction"))
     return out
 
 
+INTAKE = [KEY, "age", "gender", "ethnicity", "country_of_res", "relation", "result", LABEL]
+
+
+def screening_describe_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
+    """count, distinct values, most frequent value and its frequency of every text column, copies removed."""
+    df = load(spark, base_dir, "screenings").dropDuplicates([KEY])
+    out = profile.describe_categorical(df, text_columns(df))
+    return out.withColumn("freq", F.coalesce("freq", F.lit(0)))
+
+
+def screening_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every arriving form once, even when it is sent again later.
+
+    The stream remembers the ids it has stored for good, in its checkpoint
+    under ``out_dir``; run again with the same folder it goes on where it
+    stopped and takes in only forms that are new.
+    """
+    out_dir = out_dir or fresh_subdir(spark, "screening-intake")
+    score_file_stream(spark, table_path(base_dir, "screenings") + "*", SCHEMAS["screenings"],
+                      lambda forms: forms.dropDuplicates([KEY]).select(*INTAKE), out_dir + "/forms", out_dir + "/checkpoint")
+    return spark.read.schema(StructType([SCHEMAS["screenings"][c] for c in INTAKE])).parquet(out_dir + "/forms")
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 _DISTINCT = "(SELECT DISTINCT * FROM screenings)"
@@ -212,3 +246,13 @@ SELECT r.screening_id, draws.copy::BIGINT, r.class_asd FROM draws JOIN ranked r
 # Jobs of this module, in the order a reader meets them.
 JOBS = ["screening_age_groups", "screening_answer_counts", "screening_recode", "screening_correlation_flags",
         "screening_oversample", "screening_model_comparison", "screening_boosted_trees"]
+
+SCREENING_INTAKE_STREAM_SQL = f"""
+SELECT DISTINCT ON (screening_id) {", ".join(INTAKE)} FROM screenings ORDER BY screening_id
+"""
+
+SCREENING_DESCRIBE_CATEGORICAL_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, coalesce(sum(n), 0)::BIGINT AS "count", count(*) AS "unique",
+       arg_min(v, (-n, encode(v))) AS top, coalesce(max(n), 0)::BIGINT AS freq
+FROM (SELECT {c} AS v, count(*) AS n FROM (SELECT DISTINCT ON (screening_id) * FROM screenings)
+      WHERE {c} IS NOT NULL GROUP BY 1)""" for c in _TEXT)

@@ -14,22 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_COMMON = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+_COMMON = {"header": "true", "quote": '"', "escape": '"',
            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             line_breaks: bool = False) -> DataFrame:
     """Read headed CSV under ``path``; with no ``schema`` the types are inferred.
 
     Inference costs one extra pass over the files; pass a schema when the
-    layout is known so the read is a single pass.
+    layout is known so the read is a single pass.  Files are split between
+    tasks; only with ``line_breaks``, for fields that hold some, is each file
+    read by one.
     """
-    reader = spark.read.options(**_COMMON, mode="PERMISSIVE")
+    reader = spark.read.options(**_COMMON, mode="PERMISSIVE", multiLine=str(line_breaks).lower())
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headed CSV part files under ``path`` (replacing what is there)."""
-    df.write.mode("overwrite").options(**_COMMON).csv(path)
+    """Write ``df`` as headed CSV part files under ``path``; the folder must be new."""
+    df.write.options(**_COMMON).csv(path)
     return path

@@ -11,6 +11,7 @@ EXACT = [
     (beers.beer_abv_modes, beers.BEER_ABV_MODES_SQL, ["column_name", "value"]),
     (beers.beer_style_counts, beers.BEER_STYLE_COUNTS_SQL, ["style"]),
     (beers.beer_text_describe, beers.BEER_TEXT_DESCRIBE_SQL, ["column_name"]),
+    (beers.beer_state_profile, beers.BEER_STATE_PROFILE_SQL, ["state"]),
     (beers.brewery_column_kinds, beers.BREWERY_COLUMN_KINDS_SQL, ["column_name"]),
 ]
 

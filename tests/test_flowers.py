@@ -83,3 +83,16 @@ def test_searches_mark_the_first_best_candidate(spark, sf001, job, key, count):
     top = max(r.mean_accuracy for r in rows)
     assert [r.best for r in rows].index(True) == [r.mean_accuracy for r in rows].index(top)
     assert sum(r.best for r in rows) == 1 and top >= 0.85
+
+
+def test_score_sheet_is_replaced_by_a_rerun(spark, sf001, tmp_path):
+    for _ in range(2):
+        rows = {r.score: r for r in fl.flower_score_sheet(spark, sf001, str(tmp_path / "sheet")).collect()}
+    assert len(rows) == 8 and fl.flower_score_sheet(spark, sf001, str(tmp_path / "sheet")).count() == 8
+    for part in ("Train", "Test"):
+        assert rows[f"Recall {part}"][1:] == pytest.approx(rows[f"Accuracy {part}"][1:])
+        right = fl.flowers(spark, sf001).where(F.col("flower_id") % 2 == (part == "Train")).where(
+            "species = CASE WHEN petal_length_cm < 2.5 THEN 'Iris-setosa' WHEN petal_length_cm < 4.85 "
+            "THEN 'Iris-versicolor' ELSE 'Iris-virginica' END").count()
+        total = fl.flowers(spark, sf001).where(F.col("flower_id") % 2 == (part == "Train")).count()
+        assert rows[f"Accuracy {part}"].model_1 == pytest.approx(right / total)

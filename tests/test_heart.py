@@ -12,6 +12,8 @@ EXACT = [
     (h.heart_impute_most_frequent, h.HEART_IMPUTE_MOST_FREQUENT_SQL, ["record_id"]),
     (h.heart_standard_scale, h.HEART_STANDARD_SCALE_SQL, ["record_id"]),
     (h.heart_split_random, h.HEART_SPLIT_RANDOM_SQL, ["record_id"]),
+    (h.heart_missing_profile, h.HEART_MISSING_PROFILE_SQL, ["column_name"]),
+    (h.melt_heart_flags, h.MELT_HEART_FLAGS_SQL, ["record_id", "flag"]),
     (h.heart_rule_roc_auc, h.HEART_RULE_ROC_AUC_SQL, None),
 ]
 
@@ -54,6 +56,12 @@ def test_logistic_beats_majority(spark, sf001):
     probs = h.heart_logistic(spark, sf001)
     assert probs.count() == duck(sf001).execute("select count(*) from heart_checks").fetchone()[0]
     assert probs.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    joined = probs.join(h.checks(spark, sf001).select("record_id", "ten_year_chd"), "record_id").toPandas()
+    accuracy = (joined.prediction == joined.ten_year_chd).mean()
+    assert accuracy >= max(joined.ten_year_chd.mean(), 1 - joined.ten_year_chd.mean())
+    ranks, ones = joined.probability.rank(), joined.ten_year_chd == 1
+    auc = (ranks[ones].sum() - ones.sum() * (ones.sum() + 1) / 2) / (ones.sum() * (~ones).sum())
+    assert auc >= 0.65
 
 
 def test_best_model_selected_once(spark, sf001):

@@ -58,3 +58,15 @@ def test_regression_eval_quality(spark, sf001):
     assert rows["train"].r2 >= full - 0.02 and rows["test"].r2 > 0.5
     total = rows["train"].records + rows["test"].records
     assert rows["test"].records == -(-total * 4 // 10)
+
+
+def test_residuals_come_from_the_train_part_alone(spark, sf001):
+    rows = hs.housing_residuals(spark, sf001).toPandas()
+    train = rows[rows.split == "train"]
+    assert abs(train.residual.mean()) < 1e-6
+    assert abs((rows.split == "test").sum() - 0.4 * len(rows)) <= 1
+    full = rows.merge(hs.housing_text_records(spark, sf001).toPandas(), on=["file_id", "record_no"])
+    x = np.column_stack([np.ones(len(full)), full[hs.FEATURES]])
+    part = (full.split == "train").to_numpy()
+    weights = np.linalg.lstsq(x[part], full.target_x[part], rcond=None)[0]
+    assert np.allclose(x @ weights, full.predicted, atol=1e-6)

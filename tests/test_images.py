@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import images as im
 from tessera.plans import images as ip
-from tests.support import assert_matches_sql, duck
+from tests.support import assert_matches_sql, duck, scale_dir
 
 EXACT = [
     (ip.image_path_labels, ip.IMAGE_PATH_LABELS_SQL, ["image_id"]),
@@ -76,9 +76,9 @@ def test_filter_features_shape(spark, sf001):
     assert rows and all(len(r.features) == 2 * len(im.FILTERS) for r in rows)
 
 
-def test_digit_softmax_quality(spark):
-    import os
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_digit_softmax_quality(spark, scale):
+    base = scale_dir(scale)
     pred = ip.digit_softmax(spark, base).join(ip.images(spark, base).select("image_id", "label"), "image_id")
     acc = pred.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
     assert acc >= 0.8
@@ -87,3 +87,24 @@ def test_digit_softmax_quality(spark):
 def test_learning_curve_rows(spark, sf001):
     rows = ip.mlp_learning_curve(spark, sf001, epochs=2, iters_per_epoch=5).collect()
     assert {(r.epoch, r.role) for r in rows} == {(1, "train"), (1, "validation"), (2, "train"), (2, "validation")}
+
+
+def test_image_classifiers_reach_their_floors(spark):
+    rows = ip.image_classifier_eval(spark, scale_dir("sf0.1")).collect()
+    accuracy = {(r.dataset, r.split): r.accuracy for r in rows}
+    assert accuracy["digits", "test"] >= 0.8 and accuracy["objects", "test"] >= 0.5
+
+
+def test_scan_head_on_held_out_scans(spark):
+    base = scale_dir("sf0.1")
+    truth = ip.labelled_images(ip.images(spark, base)).where("dataset = 'scans' and valid and split = 'test'")
+    found = ip.scan_image_head(spark, base).join(truth.select("image_id", "label_final"), "image_id")
+    assert found.agg(F.avg((F.col("predicted") == F.col("label_final")).cast("double"))).first()[0] >= 0.75
+
+
+def test_one_far_off_id_leaves_the_others_spread(spark):
+    from tessera.operators.sampling import split_tail
+    df = spark.range(5000).union(spark.createDataFrame([(10 ** 15,)], "id long")).withColumn("g", F.lit("x"))
+    roles = split_tail(df, "id", ["g"], 0.1)
+    tail = [r.id for r in roles.where("role = 'validation'").collect()]
+    assert sorted(tail) == [*range(4500, 5000), 10 ** 15]

@@ -16,6 +16,7 @@ EXACT = [
     (p.passenger_age_impute_by_title, p.PASSENGER_AGE_IMPUTE_BY_TITLE_SQL, ["passenger_id"]),
     (p.passenger_fare_impute, p.PASSENGER_FARE_IMPUTE_SQL, ["passenger_id"]),
     (p.passenger_fare_bands, p.PASSENGER_FARE_BANDS_SQL, ["passenger_id"]),
+    (p.passenger_survival_rate_by_band, p.PASSENGER_SURVIVAL_RATE_BY_BAND_SQL, ["kind", "band"]),
     (p.passenger_fill_constants, p.PASSENGER_FILL_CONSTANTS_SQL, ["passenger_id"]),
 ]
 
