@@ -20,7 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEPARATOR = r"(?:[^a-zA-Z0-9%]|^|$)"
+#: A slash is not consumed, so a rule about hosts cannot reach into the path.
+SEPARATOR = r"(?:[^a-zA-Z0-9%/]|(?=/)|^|$)"
 
 
 class UrlRule(NamedTuple):
