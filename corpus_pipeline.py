@@ -19,7 +19,6 @@ from tessera.llm.language import keep_languages, train_tagger
 from tessera.llm.line_runs import remove_repeated_lines
 from tessera.llm.pieces import encode_pieces
 from tessera.llm.simhash import near_duplicates
-from tessera.llm.text import text_key
 from tessera.plans.common import persist_table
 from tessera.sources.tables import read_table
 
@@ -46,16 +45,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near-duplicates the document with the smallest id.
 
-    A row that repeats another's id and text goes too.  Documents without an
-    id can only be told apart by text: they stay where a group has no other.
+    Rows that share an id are one document, of which one row stays.
+    Documents without an id cannot be named as copies and all stay.
+
+    The copies and the repeated ids are few, and only they are joined, so the
+    texts of all others need not be sent between executors.
     """
     groups = near_duplicates(docs, "doc_id", shingle=3, radius=2)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component"))).select(F.col("doc_id").alias("first_id"))
-    first = persist_table(first.distinct(), "first-documents")[0]
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
-    keys = text_key(F.col("text"))
-    return kept.withColumns({"row_key_a": keys[0], "row_key_b": keys[1]}).dropDuplicates(
-        ["doc_id", "row_key_a", "row_key_b"]).select(*docs.columns)
+    copies = persist_table(groups.filter("doc_id <> component").select("doc_id").distinct(), "copies")[0]
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    repeated = persist_table(repeated, "repeated-ids")[0]
+    kept = docs.join(copies, "doc_id", "left_anti")
+    once, often = kept.join(repeated, "doc_id", "left_anti"), kept.join(repeated, "doc_id", "left_semi")
+    return once.unionByName(often.dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
