@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
