@@ -20,7 +20,7 @@ from tessera.functions.text import percent_text
 from tessera.operators import metrics, models, profile, tuning
 from tessera.operators.features import apply_label_codes, fit_label_codes
 from tessera.operators.sampling import kfold_stratified, split_random, split_stratified
-from tessera.plans.common import load, persist_table, save_run
+from tessera.plans.common import load, save_run
 from tessera.session import shared_dir
 
 KEY = "flower_id"
