@@ -91,8 +91,8 @@ def test_score_sheet_is_replaced_by_a_rerun(spark, sf001, tmp_path):
     assert len(rows) == 8 and fl.flower_score_sheet(spark, sf001, str(tmp_path / "sheet")).count() == 8
     for part in ("Train", "Test"):
         assert rows[f"Recall {part}"][1:] == pytest.approx(rows[f"Accuracy {part}"][1:])
-        right = fl.flowers(spark, sf001).where(F.col("flower_id") % 2 == (part == "Train")).where(
+        right = fl.flowers(spark, sf001).where(F.col("flower_id") % 2 == int(part == "Train")).where(
             "species = CASE WHEN petal_length_cm < 2.5 THEN 'Iris-setosa' WHEN petal_length_cm < 4.85 "
             "THEN 'Iris-versicolor' ELSE 'Iris-virginica' END").count()
-        total = fl.flowers(spark, sf001).where(F.col("flower_id") % 2 == (part == "Train")).count()
+        total = fl.flowers(spark, sf001).where(F.col("flower_id") % 2 == int(part == "Train")).count()
         assert rows[f"Accuracy {part}"].model_1 == pytest.approx(right / total)
