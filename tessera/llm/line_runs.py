@@ -5,7 +5,8 @@ prefix doubling: the rank of 2k lines is that of the pair of ranks of their
 halves, so each round is a join and a distributed sort of the distinct pairs.
 Suffixes that agree on a run lie side by side, an interval of the suffix
 array with a common prefix of that length.  The earliest of them keeps the
-run, the others lose it; overlapping runs add up to the maximal repeats.
+run, the others lose it.  Compared are the shortest runs worth removing that
+start at a line and those that end at one; they add up to the maximal repeats.
 
 Suffixes are sorted only as deep as a run needs to be worth removing, and
 lines that occur once drop out at the start.
@@ -41,8 +42,13 @@ def ranks(found: DataFrame, parts: list[str]) -> DataFrame:
     return persist_table(ranked.select(*parts, (F.col("offset") + F.col("inside")).alias("rank")), "ranks")[0]
 
 
-def run_lengths(lines: list[str], least_chars: int) -> list[int]:
-    """From every line on, how many lines hold ``least_chars`` characters; 0 where the text ends before."""
+def run_lengths(lines: list[str], least_chars: int) -> list[tuple[int, int]]:
+    """For every line, the fewest and the most lines of the runs to compare from it on; zeros if there are none.
+
+    These are the runs of ``least_chars`` characters that have fewer without
+    their last line, or without their first.  The latter reach the short lines
+    at the end of a repeat.
+    """
     found, end, chars = [], 0, 0
     for start, line in enumerate(lines):
         while chars < least_chars and end < len(lines):
@@ -50,7 +56,9 @@ def run_lengths(lines: list[str], least_chars: int) -> list[int]:
             end += 1
         found.append(end - start if chars >= least_chars else 0)
         chars -= len(line)
-    return found
+    # Without its first line, a run is too short until it holds the next line's shortest run.
+    following = [*found[1:], 0]
+    return [(n, max(n, after or len(lines) - at)) if n else (0, 0) for at, (n, after) in enumerate(zip(found, following))]
 
 
 def later_runs(rows: DataFrame, least_chars: int) -> DataFrame:
@@ -63,21 +71,23 @@ def later_runs(rows: DataFrame, least_chars: int) -> DataFrame:
         found = []
         for row, a, b, body in zip(pdf["row_key"], pdf["key_a"], pdf["key_b"], pdf["body"]):
             lines = [line for line in body.split("\n") if WORD.search(line)]
-            found += [(row, a, b, at, n, xxhash.xxh64_intdigest(line) - 2**63, xxhash.xxh64_intdigest(line, 1) - 2**63)
+            found += [(row, a, b, at, *n, xxhash.xxh64_intdigest(line) - 2**63, xxhash.xxh64_intdigest(line, 1) - 2**63)
                       for at, (line, n) in enumerate(zip(lines, run_lengths(lines, least_chars)))]
-        return pd.DataFrame(found, columns=["row_key", *DOC, "line", "lines", "id_a", "id_b"])
+        return pd.DataFrame(found, columns=["row_key", *DOC, "line", "fewest", "most", "id_a", "id_b"])
 
     kind = rows.schema["row_key"].dataType.simpleString()
     lines = map_rows(rows.select("row_key", *DOC, "body"), number,
-                     f"row_key {kind}, key_a long, key_b long, line int, lines int, id_a long, id_b long")
+                     f"row_key {kind}, key_a long, key_b long, line int, fewest int, most int, id_a long, id_b long")
     suffixes = lines.join(ranks(lines, ["id_a", "id_b"]), ["id_a", "id_b"]).drop("id_a", "id_b").distinct()
     suffixes = persist_table(suffixes, "suffixes")[0]
 
-    longest = suffixes.agg(F.max("lines")).first()[0] or 0
+    longest = suffixes.agg(F.max("most")).first()[0] or 0
     parts, size = [], 1
     while size <= longest:
         # A run is named by the ranks of its first and of its last `size` lines.
-        heads = suffixes.filter((F.col("lines") >= size) & (F.col("lines") < 2 * size))
+        heads = suffixes.filter((F.col("most") >= size) & (F.col("fewest") < 2 * size))
+        lengths = F.sequence(F.greatest("fewest", F.lit(size)), F.least("most", F.lit(2 * size - 1)))
+        heads = heads.select("row_key", *DOC, "line", "rank", F.explode(lengths).alias("lines"))
         tails = suffixes.select(*DOC, F.col("line").alias("end"), F.col("rank").alias("tail"))
         parts.append(heads.withColumn("end", F.col("line") + F.col("lines") - size).join(tails, [*DOC, "end"]).drop("end"))
         size *= 2
@@ -87,7 +97,7 @@ def later_runs(rows: DataFrame, least_chars: int) -> DataFrame:
             deeper = ranks(pairs, ["first", "second"])
             suffixes = persist_table(pairs.join(deeper, ["first", "second"]).drop("first", "second"), "suffixes")[0]
     if not parts:
-        return suffixes.select(*DOC, "line", "lines")
+        return suffixes.select(*DOC, "line", F.col("most").alias("lines"))
     runs = persist_table(reduce(DataFrame.unionByName, parts), "runs")[0]
     name, place = ["lines", "rank", "tail"], F.struct("row_key", *DOC, "line")
     firsts = runs.groupBy(*name).agg(F.min(place).alias("earliest"), F.count("*").alias("n")).filter("n > 1").drop("n")

@@ -4,20 +4,18 @@ from tessera.llm.line_runs import remove_repeated_lines
 
 
 def brute_force(rows, least):
-    """Lines kept of (key, text), looking at every run from every line on."""
+    """Lines kept of (key, text), looking at every run of any length from every line on."""
     split = {i: [line for line in (t or "").split("\n") if line.strip()] for i, (_, t) in enumerate(rows)}
     order = sorted(split, key=lambda i: rows[i][0])
     first, gone = {}, set()
     for i in order:
         for at in range(len(split[i])):
-            end = at + 1
-            while end <= len(split[i]) and sum(map(len, split[i][at:end])) < least:
-                end += 1
-            run = tuple(split[i][at:end])
-            if end <= len(split[i]):
-                if run in first:
-                    gone |= {(i, x) for x in range(at, end)}
-                first.setdefault(run, (i, at))
+            for end in range(at + 1, len(split[i]) + 1):
+                run = tuple(split[i][at:end])
+                if sum(map(len, run)) >= least:
+                    if run in first:
+                        gone |= {(i, x) for x in range(at, end)}
+                    first.setdefault(run, (i, at))
     return {rows[i][0]: [line for x, line in enumerate(split[i]) if (i, x) not in gone] for i in split}
 
 
@@ -36,6 +34,13 @@ def test_matches_brute_force(spark):
     assert next(r.text for r in got if r.doc_id == 503) == " \n\t\n"
 
 
+def test_short_last_lines_go_with_their_run(spark):
+    body = "a first line that is long enough to count\nshort\nand\nend."
+    df = spark.createDataFrame([(1, body), (2, body), (3, body + "\nmore"), (4, "end.\nand")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.lines_left) for r in remove_repeated_lines(df, "doc_id").collect()}
+    assert got == {1: (body, 4), 2: ("", 0), 3: ("more", 1), 4: ("end.\nand", 2)}
+
+
 def test_odd_rows(spark):
     long = "one line that is certainly long enough"
     df = spark.createDataFrame([(3, long), (None, long), (2, None), (4, ""), (3, long)], "doc_id long, text string")
