@@ -166,11 +166,14 @@ def train_tagger(df: DataFrame, label: str = "lang", text: str = "text", per_lab
     """
     rows = df.select(F.col(label).cast("string").alias("label"), F.col(text).cast("string").alias("body")).filter(
         "label is not null and body rlike '\\\\p{L}'")
-    counts = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most_labels).collect()
+    # Copies teach nothing new, so the share to draw depends on how many distinct texts a label has.
+    texts = rows.groupBy("label", F.xxhash64("body").alias("mark")).count()
+    counts = texts.groupBy("label").agg(F.sum("count").alias("rows"), F.count("*").alias("texts"))
+    counts = counts.orderBy(F.desc("rows"), "label").limit(most_labels).collect()
     if not counts:
         return ByteTagger([])
     labels = sorted(r["label"] for r in counts)
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["label"], min(1.0, per_label / r["count"]))])
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["label"], min(1.0, per_label / r["texts"]))])
     drawn = F.pmod(F.xxhash64("body"), F.lit(1 << 30)) < share[F.col("label")] * (1 << 30)
     starts = [F.lit(1) + F.floor(F.length("body") * i / pieces).cast("int") for i in range(pieces)]
     cut = F.array(*[F.col("body").substr(s, F.lit(WINDOW)) for s in starts])

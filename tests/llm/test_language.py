@@ -45,3 +45,12 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert kept.columns == df.columns and not {900, 901, 902} & {r.doc_id for r in kept.collect()}
     nobody = train_tagger(df.limit(0))
     assert {r.lang_pred for r in identify_languages(df, "doc_id", nobody).collect()} == {"und"}
+
+
+def test_many_copies_leave_a_language_its_other_texts(spark):
+    rng = random.Random(3)
+    rows = [(prose(rng, lang, 30), lang) for lang in WORDS for _ in range(40)]
+    copies = spark.range(200_000).select(F.lit("kala kala kala kala").alias("text"), F.lit("aa").alias("lang"))
+    tagger = train_tagger(spark.createDataFrame(rows, "text string, lang string").unionByName(copies))
+    for lang in WORDS:
+        assert {found for found, _ in tagger.label([prose(rng, lang, 20) for _ in range(20)])} == {lang}
