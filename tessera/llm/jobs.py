@@ -15,9 +15,12 @@ from tessera.llm.fertility import judge_quality, read_vocabulary
 from tessera.llm.html_text import extract_text
 from tessera.llm.language import identify_languages, train_tagger
 from tessera.llm.line_runs import remove_repeated_lines
+from tessera.llm.manifest import digest, fold, proof_text, prove, row_digest
 from tessera.llm.pieces import encode_pieces
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.url_rules import host_rule, judge_urls
+from tessera.llm.vector_duplicates import near_vectors
+from tessera.llm.whitening import whiten
 from tessera.llm.windows import remove_repeats
 from tessera.sources.tables import read_table
 
@@ -103,3 +106,35 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = extract_text(read_table(spark, base_dir, "pages"), "page_id")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest principal components, one row per component."""
+    found = whiten(read_table(spark, base_dir, "embeddings"), "vec_id", components=32)
+    found = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened",
+                        "part.explained", "identity_error")
+
+
+def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many embeddings of its label every embedding nearly equals, and the one that stays for its group."""
+    found = near_vectors(read_table(spark, base_dir, "embeddings"), "vec_id", similarity=0.98)
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it exposes the loss of line breaks.
+
+    For about half of the documents the proof is checked against a text whose
+    line breaks are gone, as careless tools leave it.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    joined = row_digest(*fields[:-1], F.replace("text", F.lit("\n"), F.lit("")))
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, joined)
+    leaves = docs.select("doc_id", "source", row_digest(*fields).alias("leaf"), damaged.alias("damaged"))
+    found = prove(leaves, "leaf", "source", "doc_id")
+    found = found.withColumn("folded_root", fold(F.coalesce("damaged", "leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", digest(proof_text(F.col("proof"))).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
