@@ -126,7 +126,7 @@ def prepared_split(spark: SparkSession, base_dir: str, seed: int = SEED):
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     balanced = oversample_smallest(train, KEY, LABEL, seed)
-    feats = ScreeningFeatures(train)
+    feats = ScreeningFeatures(train.drop("split"))
     tr = feats.transform(balanced)
     n = tr.count()
     tr = models.right_size(tr.select(KEY, "copy", "features", "label"), n, [KEY, "copy"], spread=True)

@@ -19,13 +19,13 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"',
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             line_breaks: bool = False) -> DataFrame:
+             line_breaks: bool = True) -> DataFrame:
     """Read headed CSV under ``path``; with no ``schema`` the types are inferred.
 
     Inference costs one extra pass over the files; pass a schema when the
-    layout is known so the read is a single pass.  Files are split between
-    tasks; only with ``line_breaks``, for fields that hold some, is each file
-    read by one.
+    layout is known so the read is a single pass.  Fields may hold line
+    breaks, so each file is read by one task; without ``line_breaks`` large
+    files are split between tasks, but then no field may hold any.
     """
     reader = spark.read.options(**_COMMON, mode="PERMISSIVE", multiLine=str(line_breaks).lower())
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")

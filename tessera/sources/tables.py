@@ -50,6 +50,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("image_id", _L), ("dataset", _S), ("path", _S), ("split", _S), ("label", _L),
         ("height", _I), ("width", _I), ("channels", _I),
         ("pixels", T.ArrayType(T.FloatType(), True))),
+    "image_files": _schema(("file_id", _L), ("path", _S), ("content", T.BinaryType())),
 }
 
 
