@@ -123,18 +123,17 @@ def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
                         (F.col("vec_id") == F.col("component")).alias("kept"))
 
 
-def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A Merkle proof for every document, and whether it exposes the loss of line breaks.
+def check_arrived_documents(docs: DataFrame) -> DataFrame:
+    """A Merkle proof for every document, and whether its copy in column ``arrived`` has the same text.
 
-    For about half of the documents the proof is checked against a text whose
-    line breaks are gone, as careless tools leave it.
+    The proofs are those of the original texts; a copy is right if they lead
+    from it to the same root.
     """
-    docs = read_table(spark, base_dir, "documents")
-    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
-    joined = row_digest(*fields[:-1], F.replace("text", F.lit("\n"), F.lit("")))
-    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, joined)
-    leaves = docs.select("doc_id", "source", row_digest(*fields).alias("leaf"), damaged.alias("damaged"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf, copy = row_digest(*fields, F.col("text")), row_digest(*fields, F.col("arrived"))
+    changed = F.when(~F.col("arrived").eqNullSafe(F.col("text")), copy)
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), changed.alias("changed"))
     found = prove(leaves, "leaf", "source", "doc_id")
-    found = found.withColumn("folded_root", fold(F.coalesce("damaged", "leaf"), F.col("proof")))
+    found = found.withColumn("folded_root", fold(F.coalesce("changed", "leaf"), F.col("proof")))
     return found.select("doc_id", "leaf", "subroot", "root", digest(proof_text(F.col("proof"))).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
