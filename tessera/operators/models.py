@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        OneVsRest, RandomForestClassifier)
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -164,9 +165,27 @@ class GaussianNB:
                   for i, c in enumerate(self.classes)]
         return F.greatest(*scored)["c"].alias(out) if len(scored) > 1 else scored[0]["c"].alias(out)
 
+    def stage(self, out: str = "prediction") -> SQLTransformer:
+        """The fitted model for numeric classes as a pipeline stage, which can be saved."""
+        scored = []
+        for i, c in enumerate(self.classes):
+            score = f"{self.log_prior[c]!r}D"
+            for f, m, v in zip(self.features, self.means[c], self.vars[c]):
+                score += (f" - {0.5 * math.log(2 * math.pi * v)!r}D"
+                          f" - ({f} - {m!r}D) * ({f} - {m!r}D) / {2 * v!r}D")
+            scored.append(f"named_struct('s', {score}, 'o', {-i}, 'c', {float(c)!r}D)")
+        best = f"greatest({', '.join(scored)})" if len(scored) > 1 else scored[0]
+        return SQLTransformer(statement=f"SELECT *, ({best}).c AS {out} FROM __THIS__")
+
 
 # ---------------------------------------------------------------- kernel feature maps
 
+def fourier_weights(features: int, dims: int, gamma: float, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """Frequencies and phases of random Fourier features, the same for the same seed."""
+    rng = np.random.default_rng(seed)
+    return rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dims, features)), rng.uniform(0.0, 2.0 * math.pi, size=dims)
+
+
 def rbf_feature_sql(cols: Sequence[str], dims: int, gamma: float, seed: int = 42) -> list[str]:
     """Random Fourier features approximating the RBF kernel exp(-gamma |x - y|^2).
 
@@ -175,11 +194,7 @@ def rbf_feature_sql(cols: Sequence[str], dims: int, gamma: float, seed: int = 42
     the driver; each feature is a plain SQL arithmetic expression, so the map
     runs inside generated code and can be saved with a pipeline.
     """
-    import numpy as np
-
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dims, len(cols)))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=dims)
+    w, b = fourier_weights(len(cols), dims, gamma, seed)
     scale = math.sqrt(2.0 / dims)
     out = []
     for k in range(dims):
