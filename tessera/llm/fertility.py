@@ -47,6 +47,11 @@ BANDS: dict[str, Band] = {
     "Hiragana": Band(0.3, 4.0, 0.4, 0.35),
 }
 OTHER = Band(0.25, 9.0, 1.0, 0.3)
+#: Vocabularies hold few merges of accented letters, so Latin text that is rich in them has shorter tokens.
+ACCENTED, MANY_ACCENTS = Band(1.0, 9.0, 0.4, 0.4), 0.2
+ACCENTS = regex.compile(r"[^\P{L}\x00-\x7F]|\p{M}")
+#: Longer runs of white space are cut before a text is measured; tokenizers fail on very long ones.
+SPACES = regex.compile(r"(\s{20})\s+")
 SCRIPTS = {name: regex.compile(rf"\p{{Script={name}}}") for name in BANDS}
 #: The entropy a text can reach stops growing at about this many tokens.
 ENTROPY_TOKENS = 1024
@@ -115,6 +120,7 @@ class Fertility:
         if self.encoding is None:
             self.load()
         script = script_of(text)
+        text = SPACES.sub(r"\1", text)
         if not text:
             return 0, 0.0, 0.0, 0.0, script
         ids = np.array(self.encoding.encode_ordinary(text))
@@ -125,9 +131,15 @@ class Fertility:
         return len(ids), len(text) / len(ids), fallback, float(-(share * np.log2(share)).sum()), script
 
 
-def accepted(tokens: int, chars: float, fallback: float, entropy: float, script: str, least_tokens: int) -> bool:
-    """Whether the measures lie within the script's bands; short texts say too little to be rejected."""
-    band = BANDS.get(script, OTHER)
+def band_of(text: str, script: str) -> Band:
+    """What is accepted for a text of a script."""
+    if script == "Latin" and not text.isascii() and len(ACCENTS.findall(text)) > MANY_ACCENTS * sum(map(str.isalpha, text)):
+        return ACCENTED
+    return BANDS.get(script, OTHER)
+
+
+def accepted(tokens: int, chars: float, fallback: float, entropy: float, band: Band, least_tokens: int) -> bool:
+    """Whether the measures lie within a band; short texts say too little to be rejected."""
     return tokens < least_tokens or (
         band.least_chars <= chars <= band.most_chars and fallback <= band.most_fallback
         and entropy >= band.least_entropy * np.log2(min(tokens, ENTROPY_TOKENS)))
@@ -165,7 +177,7 @@ def judge_quality(df: DataFrame, key: str, text: str = "text", tokenizer_dir: st
             tokens, chars, fallback, entropy, script = gauge.measure(body)
             failed = len(words) < least_words or repeated > most_repeated * len(words)
             rows.append((len(words), sum(map(len, words)), len(SYMBOLS.findall(body)), repeated_lines(body), repeated,
-                         failed, not failed and bool(accepted(tokens, chars, fallback, entropy, script, least_tokens)),
+                         failed, not failed and bool(accepted(tokens, chars, fallback, entropy, band_of(body, script), least_tokens)),
                          tokens, chars, fallback, entropy, script))
         out = pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
         out.insert(0, "row_key", pdf["row_key"])

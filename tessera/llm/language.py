@@ -14,6 +14,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.text import small_batches
+
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 #: Positions that the network reads in one go, in training and afterwards; a text is cut into such windows.
@@ -205,11 +207,11 @@ def identify_languages(df: DataFrame, key: str, tagger: ByteTagger, text: str =
     with score 0; repeated rows each get their row; other columns are not
     read.
     """
-    return df.select(F.col(key), language_of(tagger, F.col(text)).alias("found")).select(key, "found.*")
+    return small_batches(df).select(F.col(key), language_of(tagger, F.col(text)).alias("found")).select(key, "found.*")
 
 
 def keep_languages(df: DataFrame, tagger: ByteTagger, text: str = "text", least_score: float = 0.35) -> DataFrame:
     """The rows of ``df``, with all columns, whose language is known with at
     least ``least_score``; texts called ``und`` go."""
     found = language_of(tagger, F.col(text))
-    return df.filter(found["score"] >= least_score)
+    return small_batches(df).filter(found["score"] >= least_score)

@@ -19,6 +19,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.text import small_batches
+
 SPACE = "▁"
 #: Stands for a NUL in the text, since a NUL ends a word in the index; no text can hold a lone surrogate.
 NUL = "\ud800"
@@ -267,7 +269,7 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
         return pd.DataFrame({"pieces": [None if t is None else i for t, i in zip(bodies, ids)], "round_trip": same})
 
     names = [c for c in df.columns if c not in ("pieces", "n_pieces", "round_trip")]
-    found = df.select(F.struct(*names).alias("row"), encode(F.col(text).cast("string")).alias("coded"))
+    found = small_batches(df).select(F.struct(*names).alias("row"), encode(F.col(text).cast("string")).alias("coded"))
     return found.select("row.*", "coded.pieces", F.coalesce(F.size("coded.pieces"), F.lit(0)).alias("n_pieces"),
                         "coded.round_trip")
 

@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+#: Most bytes of rows that a Python task holds at once, but for a single longer row.
+BATCH_BYTES = 4 << 20
+
+
 def words_of(text: str | None) -> list[str]:
     return WORD.findall(text) if text else []
 
@@ -29,6 +33,16 @@ def text_key(text: Column, *more: Column) -> list[Column]:
     return [F.xxhash64(*parts).alias("key_a"), F.xxhash64(F.lit("second"), *parts).alias("key_b")]
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """Have Python tasks of ``df``'s session receive rows in batches of a few
+    megabytes, however long the texts are.
+
+    Spark knows this only as a setting of the session; it changes no result.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def map_rows(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
              chars: int = 4_000_000) -> DataFrame:
     """Apply ``function`` to Arrow batches of ``df``.  If there is a column
@@ -44,4 +58,4 @@ def map_rows(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], sc
             for _, part in pdf.groupby(block, sort=False):
                 yield function(part.reset_index(drop=True))
 
-    return df.mapInPandas(run, schema)
+    return small_batches(df).mapInPandas(run, schema)

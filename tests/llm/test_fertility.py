@@ -33,3 +33,21 @@ def test_verdicts(spark):
     assert all(got[i].base_failed and not got[i].kept for i in (3, 4, 5, 6))
     assert got[None].fallback_share > 0.5 and not got[None].kept
     assert judge_quality(df.limit(0), "doc_id").count() == 0
+
+
+def test_clean_texts_in_accented_languages_are_kept(spark):
+    # Sentences about human rights in Yoruba, Vietnamese and Czech.
+    texts = ["Gbogbo ènìyàn ni a bí ní òmìnira; iyì àti ẹ̀tọ́ kọ̀ọ̀kan sì dọ́gba. Wọ́n ní ẹ̀bùn ti làákàyè àti ti ẹ̀rí-ọkàn, ó sì "
+             "yẹ kí wọn ó máa hùwà sí ara wọn gẹ́gẹ́ bí ọmọ ìyá.",
+             "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền. Mọi con người đều được tạo hoá ban "
+             "cho lý trí và lương tâm và cần phải đối xử với nhau trong tình bằng hữu.",
+             "Všichni lidé rodí se svobodní a sobě rovní co do důstojnosti a práv. Jsou nadáni rozumem a svědomím a mají spolu "
+             "jednat v duchu bratrství bez ohledu na původ nebo majetek."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.kept and r.n_tokens >= 50 for r in judge_quality(df, "doc_id").collect())
+
+
+def test_a_million_spaces_and_line_breaks(spark):
+    df = spark.createDataFrame([(1, PROSE + " " * 1_200_000 + PROSE[::-1]), (2, PROSE + "\n" * 1_200_000)], "doc_id long, text string")
+    got = {r.doc_id: r for r in judge_quality(df, "doc_id").collect()}
+    assert got[1].n_words == 2 * got[2].n_words == 2 * len(PROSE.split()) and got[2].kept
