@@ -9,9 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.plans.common import persist_table
+
 
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction",
              group_cols: Sequence[str] = ()) -> DataFrame:
@@ -116,6 +118,37 @@ def hard_roc_auc(df: DataFrame, label: str = "label", prediction: str = "predict
     return agg.select(*group_cols, ((tpr + tnr) / 2).alias("roc_auc"), tpr.alias("tpr"), tnr.alias("tnr"))
 
 
+def roc_auc(df: DataFrame, scores: Sequence[str], label: str = "label") -> DataFrame:
+    """Area under the ROC curve of each numeric column of ``scores``: column_name, positives, negatives, roc_auc.
+
+    The area is the share of (positive, negative) pairs in which the positive
+    row has the larger score; equal scores count half, so all rows of a tie
+    share one rank.  Rows without a score or with another label than 0 or 1 are
+    left out of that column; the area is NULL when a class is absent.
+
+    Rows are counted per value first.  Values are then sorted in ranges over all
+    tasks, and only the counts per range are added up across them.
+    """
+    values = df.where(F.col(label).isin(0, 1)).select(F.col(label).alias("_y"), *[F.col(c).cast("double") for c in scores]) \
+        .unpivot(["_y"], list(scores), "column_name", "value").where("value is not null")
+    counts = values.groupBy("column_name", "value").agg(F.sum((F.col("_y") == 1).cast("bigint")).alias("pos"),
+                                                        F.sum((F.col("_y") == 0).cast("bigint")).alias("neg"))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_counts = counts.repartitionByRange(ranges, "column_name", "value").withColumn("range", F.spark_partition_id())
+    sorted_counts = persist_table(sorted_counts, "score-counts")[0]
+    part = Window.partitionBy("column_name").orderBy("range")
+    below = sorted_counts.groupBy("column_name", "range").agg(F.sum("neg").alias("_n")).select(
+        "column_name", "range", (F.sum("_n").over(part) - F.col("_n")).alias("_below"))
+    within = Window.partitionBy("column_name", "range").orderBy("value")
+    lower = F.col("_below") + F.sum("neg").over(within) - F.col("neg") / 2  # negatives below, half of those equal
+    area = sorted_counts.join(below, ["column_name", "range"]).withColumn("_won", F.col("pos") * lower) \
+        .groupBy("column_name").agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("_won").alias("_won"))
+    names = df.sparkSession.createDataFrame([(c,) for c in scores], "column_name string")
+    found = names.join(area, "column_name", "left").fillna(0, ["positives", "negatives"])
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return found.select("column_name", "positives", "negatives", F.try_divide(F.col("_won"), pairs).alias("roc_auc"))
+
+
 def r2_score(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """records and 1 - SSres / SStot per group; NULL when SStot is 0."""
     y, p = F.col(label), F.col(prediction)

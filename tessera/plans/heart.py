@@ -7,6 +7,8 @@ only and applied everywhere as literals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from tessera.functions.hashing import hash_sql
 from tessera.operators import relational, metrics, models, profile
 from tessera.operators.features import (apply_fill, apply_standard_scaler, fit_most_frequent,
                                         fit_standard_scaler)
-from tessera.operators.sampling import split_random
-from tessera.plans.common import load
+from tessera.operators.sampling import distributed_rank, split_random
+from tessera.plans.common import load, persist_table
 
 KEY = "record_id"
 LABEL = "ten_year_chd"
@@ -105,21 +107,56 @@ class RiskFeatures:
         return models.assemble(out.fillna(0.0, subset=feats), feats)
 
 
-def heart_logistic(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFrame:
-    """L2 logistic regression (C = 1) fitted on cleaned rows; probability for every record."""
-    df = checks(spark, base_dir)
-    clean = drop_outliers(df)
+def risk_scorer(records: DataFrame, C: float = 1.0) -> Callable[[DataFrame], DataFrame]:
+    """Fit an L2 logistic regression on ``records`` without their outliers.
+
+    The result scores other records with the same columns: it adds
+    ``probability``, the risk of heart disease within ten years.
+    """
+    clean = drop_outliers(records)
     feats = RiskFeatures(clean)
     train = feats.transform(clean)
     n = train.count()
     train = models.right_size(train, n, KEY, spread=True).cache()
     model = models.logistic_regression(C, n).fit(train)
-    scored = model.transform(feats.transform(df))
-    prob = models.positive_probability(scored)
-    out = scored.select(KEY, prob.alias("probability"),
-                        (prob >= 0.5).cast("int").alias("prediction"))
     train.unpersist()
-    return out
+
+    def score(df: DataFrame) -> DataFrame:
+        scored = model.transform(feats.transform(df))
+        return scored.withColumn("probability", models.positive_probability(scored))
+
+    return score
+
+
+def heart_logistic(spark: SparkSession, base_dir: str, C: float = 1.0) -> DataFrame:
+    """L2 logistic regression (C = 1) fitted on cleaned rows; probability for every record."""
+    df = checks(spark, base_dir)
+    return risk_scorer(df, C)(df).select(KEY, "probability", (F.col("probability") >= 0.5).cast("int").alias("prediction"))
+
+
+def heart_measurement_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each measurement alone tells patients who fall ill from the others."""
+    df = checks(spark, base_dir)
+    found = metrics.roc_auc(df, [c for c in df.columns if c not in (KEY, LABEL)], LABEL)
+    return found.select("column_name", F.col("positives").alias("ill"), F.col("negatives").alias("healthy"),
+                        F.col("roc_auc").alias("auc"))
+
+
+def heart_risk_bands(spark: SparkSession, base_dir: str, bands: int = 10, seed: int = SEED) -> DataFrame:
+    """Predicted and observed disease in ten equally large bands of held-out patients, the last with the highest risk.
+
+    A fifth of the records is held out and takes no part in cleaning, scaling
+    or fitting.
+    """
+    df = split_random(checks(spark, base_dir), KEY, 0.2, seed)
+    score = risk_scorer(df.where(F.col("split") == "train").drop("split"))
+    held_out = score(df.where(F.col("split") == "test").drop("split")).select(KEY, LABEL, "probability")
+    held_out = persist_table(held_out, "held-out-risks")[0]
+    ranked = distributed_rank(held_out, [], [F.col("probability"), F.col(KEY)], F.floor(F.col("probability") * 256))
+    band = F.ceil(F.col("rank") * bands / held_out.count()).cast("int")
+    return ranked.groupBy(band.alias("band")).agg(
+        F.count("*").alias("patients"), F.avg("probability").alias("mean_risk"),
+        F.avg((F.col(LABEL) == 1).cast("double")).alias("observed_rate"))
 
 
 def heart_risk_best_model(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
@@ -251,6 +288,20 @@ JOBS = ["heart_correlation_matrix", "heart_box_stats", "heart_describe_numeric",
         "heart_impute_most_frequent", "heart_standard_scale", "heart_split_random", "heart_rule_roc_auc",
         "heart_logistic", "heart_risk_best_model"]
 
+HEART_MEASUREMENT_AUC_SQL = """
+WITH v AS (
+  SELECT column_name, value, ten_year_chd = 1 AS ill FROM (
+    SELECT CAST(COLUMNS(* EXCLUDE record_id) AS DOUBLE) FROM heart_checks
+  ) UNPIVOT (value FOR column_name IN (* EXCLUDE ten_year_chd))
+), r AS (
+  SELECT *, rank() OVER (PARTITION BY column_name ORDER BY value)
+            + (count(*) OVER (PARTITION BY column_name, value) - 1) / 2.0 AS place FROM v
+), s AS (
+  SELECT column_name, count(*) FILTER (WHERE ill) AS ill, count(*) FILTER (WHERE NOT ill) AS healthy,
+         sum(place) FILTER (WHERE ill) AS places FROM r GROUP BY column_name
+)
+SELECT column_name, ill, healthy, (places - ill * (ill + 1) / 2.0) / nullif(ill * healthy, 0) AS auc FROM s"""
+
 HEART_MISSING_PROFILE_SQL = "\nUNION ALL\n".join(f"""
 SELECT '{c}' AS column_name, count_if(x.{c} IS NOT NULL AND NOT isnan(x.{c}::DOUBLE))::BIGINT AS present,
        (count(*) - count_if(x.{c} IS NOT NULL AND NOT isnan(x.{c}::DOUBLE)))::BIGINT AS missing,

@@ -94,3 +94,40 @@ def test_correlation_matches_pairwise_pandas_across_partitions(spark):
             assert r is None, (a, b, r)
         else:
             assert abs(r - w) < 1e-9, (a, b, r, w)
+
+
+def test_roc_auc_equals_counting_all_pairs(spark):
+    import random
+    from tessera.operators.metrics import roc_auc
+    # Made-up scores with many ties, missing values, a constant column and one without values.
+    rng = random.Random(3)
+    rows = [(rng.choice([0, 0, 1, None]), rng.choice([None, *range(6)]), rng.random(), 1.0, None) for _ in range(300)]
+    df = spark.createDataFrame([(y, None if a is None else float(a), b, c, d) for y, a, b, c, d in rows],
+                               "label int, tied double, fine double, flat double, none double").repartition(5)
+    got = {r.column_name: r for r in roc_auc(df, ["tied", "fine", "flat", "none"]).collect()}
+    for i, name in enumerate(["tied", "fine", "flat", "none"], start=1):
+        ill, healthy = ([r[i] for r in rows if r[0] == y and r[i] is not None] for y in (1, 0))
+        won = sum((a > b) + (a == b) / 2 for a in ill for b in healthy)
+        assert (got[name].positives, got[name].negatives) == (len(ill), len(healthy))
+        assert got[name].roc_auc == (pytest.approx(won / len(ill) / len(healthy)) if ill and healthy else None)
+
+
+def test_measurement_auc_matches_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert_matches_sql(h.heart_measurement_auc(spark, base), base, h.HEART_MEASUREMENT_AUC_SQL)
+
+
+def test_logistic_risks_rank_patients(spark, sf001):
+    from tessera.operators.metrics import roc_auc
+    scored = h.heart_logistic(spark, sf001).join(h.checks(spark, sf001), "record_id")
+    assert roc_auc(scored, ["probability"], "ten_year_chd").first().roc_auc > 0.6
+
+
+def test_risk_bands_hold_every_held_out_patient(spark, sf001):
+    rows = sorted(h.heart_risk_bands(spark, sf001).collect())
+    total = h.checks(spark, sf001).count()
+    sizes = [r.patients for r in rows]
+    assert [r.band for r in rows] == list(range(1, 11)) and sum(sizes) == -(-total // 5) and max(sizes) - min(sizes) <= 1
+    assert [r.mean_risk for r in rows] == sorted(r.mean_risk for r in rows)
+    overall = sum(r.observed_rate * r.patients for r in rows) / sum(sizes)
+    assert rows[-1].observed_rate >= 1.5 * overall
