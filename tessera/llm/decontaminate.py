@@ -186,11 +186,10 @@ def joined_overlaps(texts: DataFrame, items: DataFrame, kind: str, least_words:
         "key_a", "key_b", F.pmod("item_a", F.lit(PARTS)).alias("part")).agg(
         F.collect_list(F.struct("item", "body")).alias("items")), "possible-items")[0]
     found = small_batches(texts.select("key_a", "key_b", "body").join(own, ["key_a", "key_b"])).select(
-        "key_a", "key_b", overlaps_with(None, kind, F.col("body"), F.col("items"), least_words=least_words,
-                                        identity=identity).alias("found"))
+        "key_a", "key_b", F.explode(overlaps_with(None, kind, F.col("body"), F.col("items"), least_words=least_words,
+                                                  identity=identity)).alias("found"))
     # Copies of a text find the same; one of them is enough.
-    found = found.select("key_a", "key_b", F.explode("found").alias("found")).distinct()
-    return persist_table(found.groupBy("key_a", "key_b").agg(F.collect_list("found").alias("found")), "leaks")[0]
+    return persist_table(found.distinct().groupBy("key_a", "key_b").agg(F.collect_list("found").alias("found")), "leaks")[0]
 
 
 def find_leaks(df: DataFrame, key: str, benchmark: DataFrame, item: str = "item_id", text: str = "text",
@@ -209,11 +208,12 @@ def find_leaks(df: DataFrame, key: str, benchmark: DataFrame, item: str = "item_
     kind, items = benchmark.schema[item].dataType.simpleString(), items_of(benchmark, item, item_text)
     rows = df.select(F.col(key).alias("row_key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
     if index := small_index(items, least_words, identity):
-        found = small_batches(rows).select("row_key", overlaps_with(index, kind, F.col("body")).alias("found"))
+        found = small_batches(rows).select("row_key", F.explode(overlaps_with(index, kind, F.col("body"))).alias("found"))
     else:
         texts = rows.select("row_key", *text_key(F.col("body")), "body")
-        found = texts.join(joined_overlaps(texts, items, kind, least_words, identity), ["key_a", "key_b"])
-    return found.select("row_key", F.explode("found").alias("found")).select(
+        found = texts.join(joined_overlaps(texts, items, kind, least_words, identity), ["key_a", "key_b"]).select(
+            "row_key", F.explode("found").alias("found"))
+    return found.select(
         F.col("row_key").alias(key), F.col("found.item").alias(item), "found.equal_words", "found.first_word",
         "found.last_word")
 
