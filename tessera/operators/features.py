@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.profile import exact_quantiles
 from tessera.operators.relational import broadcast_if_small
+from tessera.plans.common import persist_table
 
-# Above this many categories a code table is joined instead of inlined.
+# With more categories than this in all columns, code tables stay distributed and are joined.
 INLINE_CATEGORY_LIMIT = 10_000
 
 
@@ -83,34 +84,54 @@ def apply_standard_scaler(df: DataFrame, stats: dict) -> DataFrame:
     return df.withColumns(out)
 
 
-def fit_label_codes(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+def number_in_order(values: DataFrame) -> DataFrame:
+    """``value`` and ``code``, its 0-based place in the sorted order, for distinct values.
+
+    The values are sorted by range.  Each range numbers its own, and only the
+    ranges' sizes are summed up in one place.
+    """
+    ranges = persist_table(values.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "value-ranges")[0]
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    inside = F.row_number().over(Window.partitionBy("range").orderBy("value")) - 1
+    numbered = ranges.withColumn("inside", inside).join(F.broadcast(offsets), "range")
+    return persist_table(numbered.select("value", (F.col("offset") + F.col("inside")).alias("code")), "label-codes")[0]
+
+
+def fit_label_codes(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str] | DataFrame]:
     """Sorted distinct non-null values per string column (binary UTF-8 order).
 
     Codes are positions in these lists, as with a sorted label encoder.
+    Columns with very many values get a table of ``value`` and ``code``
+    instead, which never leaves the executors.
     """
     long = df.select(*cols).unpivot([], list(cols), "column_name", "value") \
         .where(F.col("value").isNotNull()).distinct()
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in long.collect():
+    found, large = long.limit(INLINE_CATEGORY_LIMIT + 1).collect(), []
+    if len(found) > INLINE_CATEGORY_LIMIT:
+        most = INLINE_CATEGORY_LIMIT // len(cols)
+        large = [r.column_name for r in long.groupBy("column_name").count().where(F.col("count") > most).collect()]
+        found = long.where(~F.col("column_name").isin(large)).collect()
+    out: dict[str, list[str] | DataFrame] = {c: [] for c in cols}
+    for r in found:
         out[r.column_name].append(r.value)
-    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
+    out = {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
+    return out | {c: number_in_order(long.where(F.col("column_name") == c).select("value")) for c in large}
 
 
-def apply_label_codes(df: DataFrame, codes: dict[str, list[str]]) -> DataFrame:
+def apply_label_codes(df: DataFrame, codes: dict[str, list[str] | DataFrame]) -> DataFrame:
     """Replace each string column by its 0-based code (NULL for unseen values)."""
     out = df
     for c, values in codes.items():
-        if len(values) <= INLINE_CATEGORY_LIMIT:
-            mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]) \
-                if values else None
-            expr = F.try_element_at(mapping, F.col(c)).cast("bigint") if values \
-                else F.lit(None).cast("bigint")
-            out = out.withColumn(c, expr)
-        else:
-            table = df.sparkSession.createDataFrame(
-                [(v, i) for i, v in enumerate(values)], f"_v string, _code bigint")
+        if isinstance(values, DataFrame):
+            table = values.select(F.col("value").alias("_v"), F.col("code").cast("bigint").alias("_code"))
             out = (out.join(table, out[c] == table["_v"], "left")
                    .withColumn(c, F.col("_code")).drop("_v", "_code"))
+        elif values:
+            mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
+            out = out.withColumn(c, F.try_element_at(mapping, F.col(c)).cast("bigint"))
+        else:
+            out = out.withColumn(c, F.lit(None).cast("bigint"))
     return out
 
 

@@ -344,14 +344,25 @@ def histogram(df: DataFrame, col: str, k: int = 20, count_name: str = "count") -
                     F.coalesce(count_name, F.lit(0)).cast("bigint").alias(count_name)))
 
 
+#: Standard deviations beyond which a Gaussian kernel is below double precision.
+KERNEL_REACH = 9.0
+
+
+def _near(value: Column, start: Column, step: Column, sd: Column, points: int) -> Column:
+    """Indexes of the grid points that the kernel around ``value`` reaches."""
+    low = F.ceil(F.try_divide(value - KERNEL_REACH * sd - start, step))
+    high = F.floor(F.try_divide(value + KERNEL_REACH * sd - start, step))
+    return F.when(low <= high, F.sequence(F.greatest(low, F.lit(0)), F.least(high, F.lit(points - 1))))
+
+
 def density_1d(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density per column on an evenly spaced grid.
 
     Bandwidth h = sample stddev * n^(-1/5); grid from min - 3h to max + 3h.
     Values are first reduced to (value, count), then each distinct value
-    emits its weighted contribution to every grid point, and the grid sums
-    are aggregated - a generator plus a partial aggregate, no join of data
-    against the grid.
+    emits its weighted contribution to the grid points within the kernel's
+    reach, found by index arithmetic, and the grid sums are aggregated.  The
+    density of a column without spread is null.
     """
     freq = column_frequencies(df, cols)
     stats = melt(df, [], cols).where(F.col("value").isNotNull()).groupBy("column_name").agg(
@@ -360,21 +371,17 @@ def density_1d(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFra
     stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))) \
         .withColumn("g0", F.col("lo") - 3 * F.col("h")) \
         .withColumn("step", ((F.col("hi") + 3 * F.col("h")) - F.col("g0")) / F.lit(float(points - 1)))
-    joined = freq.join(F.broadcast(stats), on="column_name", how="inner")
-    norm = math.sqrt(2 * math.pi)
-    contrib = joined.select(
-        "column_name", "n", "h", "g0", "step",
-        F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(points - 1)),
-            lambda p: F.col("frequency") * F.exp(
-                -F.pow((F.col("g0") + p * F.col("step") - F.col("value")) / F.col("h"), 2) / 2)
-        )).alias("point", "w"))
-    return (contrib.groupBy("column_name", "point").agg(
-        F.first("g0").alias("g0"), F.first("step").alias("step"), F.first("n").alias("n"),
-        F.first("h").alias("h"), F.sum("w").alias("w"))
-        .select("column_name", F.col("point").cast("int").alias("point"),
-                (F.col("g0") + F.col("point") * F.col("step")).alias("x"),
-                (F.col("w") / (F.col("n") * F.col("h") * F.lit(norm))).alias("density")))
+    joined = freq.join(F.broadcast(stats), on="column_name", how="inner").select(
+        "column_name", "value", "frequency", "h", "g0", "step",
+        F.explode(_near(F.col("value"), F.col("g0"), F.col("step"), F.col("h"), points)).alias("point"))
+    away = (F.col("g0") + F.col("point") * F.col("step") - F.col("value")) / F.col("h")
+    sums = joined.select("column_name", "point", (F.col("frequency") * F.exp(-F.pow(away, 2) / 2)).alias("w")) \
+        .groupBy("column_name", "point").agg(F.sum("w").alias("w"))
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(points - 1).cast("bigint"))).alias("point"))
+    return grid.join(sums, on=["column_name", "point"], how="left").select(
+        "column_name", F.col("point").cast("int").alias("point"),
+        (F.col("g0") + F.col("point") * F.col("step")).alias("x"),
+        F.try_divide(F.coalesce("w", F.lit(0.0)), F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))).alias("density"))
 
 
 def density_2d(df: DataFrame, xcol: str, ycol: str, grid: int = 50) -> DataFrame:
@@ -382,8 +389,10 @@ def density_2d(df: DataFrame, xcol: str, ycol: str, grid: int = 50) -> DataFrame
 
     Kernel covariance = sample covariance * n^(-1/3); the lattice spans
     min - 3 sd to max + 3 sd of each axis.  (x, y) pairs are reduced to
-    counts first; each distinct pair emits its contribution to every cell,
-    and the cell sums are aggregated.
+    counts first; each distinct pair emits its contribution to the cells
+    within the kernel's reach, and the cell sums are aggregated.  Without
+    spread on an axis, or with both on one line, there is no density and no
+    row.
     """
     pts = df.select(F.col(xcol).cast("double").alias("x"), F.col(ycol).cast("double").alias("y")) \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -391,7 +400,7 @@ def density_2d(df: DataFrame, xcol: str, ycol: str, grid: int = 50) -> DataFrame
         F.count(F.lit(1)), F.var_samp("x"), F.var_samp("y"), F.covar_samp("x", "y"),
         F.min("x"), F.max("x"), F.min("y"), F.max("y")))
     schema = "i int, j int, x double, y double, density double"
-    if not n or vx is None:
+    if not n or x_lo == x_hi or y_lo == y_hi or vx * vy - cxy * cxy <= 1e-12 * vx * vy:
         return df.sparkSession.createDataFrame([], schema)
     f = n ** (-1.0 / 3.0)
     kxx, kyy, kxy = vx * f, vy * f, cxy * f
@@ -401,22 +410,19 @@ def density_2d(df: DataFrame, xcol: str, ycol: str, grid: int = 50) -> DataFrame
     sy = (y_hi + 3 * math.sqrt(kyy) - gy0) / (grid - 1)
     freq = pts.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
 
-    def cell(c):
-        dx = F.lit(gx0) + (c % grid) * F.lit(sx) - F.col("x")
-        dy = F.lit(gy0) + F.floor(c / grid) * F.lit(sy) - F.col("y")
-        q = (F.lit(kyy) * dx * dx - 2 * F.lit(kxy) * dx * dy + F.lit(kxx) * dy * dy) / F.lit(det)
-        return F.col("w") * F.exp(-q / 2)
-
-    contrib = freq.select(
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(grid * grid - 1)), cell)).alias("c", "v"))
-    agg = contrib.groupBy("c").agg(F.sum("v").alias("v"))
-    i = (F.col("c") % grid).cast("int")
-    j = F.floor(F.col("c") / grid).cast("int")
-    return agg.select(
-        i.alias("i"), j.alias("j"),
-        (F.lit(gx0) + i * F.lit(sx)).alias("x"),
-        (F.lit(gy0) + j * F.lit(sy)).alias("y"),
-        (F.col("v") / F.lit(n * 2 * math.pi * math.sqrt(det))).alias("density"))
+    near = freq
+    for axis, value, start, step, var in (("i", "x", gx0, sx, kxx), ("j", "y", gy0, sy, kyy)):
+        near = near.withColumn(axis, F.explode(_near(F.col(value), F.lit(start), F.lit(step), F.lit(math.sqrt(var)), grid)))
+    dx = F.lit(gx0) + F.col("i") * F.lit(sx) - F.col("x")
+    dy = F.lit(gy0) + F.col("j") * F.lit(sy) - F.col("y")
+    q = (F.lit(kyy) * dx * dx - 2 * F.lit(kxy) * dx * dy + F.lit(kxx) * dy * dy) / F.lit(det)
+    sums = near.select("i", "j", (F.col("w") * F.exp(-q / 2)).alias("v")).groupBy("i", "j").agg(F.sum("v").alias("v"))
+    cells = df.sparkSession.range(grid * grid).select((F.col("id") % grid).alias("i"), F.floor(F.col("id") / grid).alias("j"))
+    return cells.join(sums, on=["i", "j"], how="left").select(
+        F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"),
+        (F.lit(gx0) + F.col("i") * F.lit(sx)).alias("x"),
+        (F.lit(gy0) + F.col("j") * F.lit(sy)).alias("y"),
+        (F.coalesce("v", F.lit(0.0)) / F.lit(n * 2 * math.pi * math.sqrt(det))).alias("density"))
 
 
 def pair_grid(df: DataFrame, cols: Sequence[str], class_col: str, bins: int = 10,
