@@ -9,7 +9,8 @@ Rule patterns are matched against the lower-case host followed by the rest of
 the address:
 
 - ``||host/path`` fits the host, its subdomains, and paths that start so;
-- ``*`` stands for any text without a slash, ``^`` for a separator or an end.
+- ``*`` stands for any text without ``/``, ``?`` or ``#``, ``^`` for a separator
+  or an end.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A slash is not consumed, so a rule about hosts cannot reach into the path.
-SEPARATOR = r"(?:[^a-zA-Z0-9%/]|(?=/)|^|$)"
+#: What ends the host is not consumed, so a rule about hosts cannot reach into the path or query.
+SEPARATOR = r"(?:[^a-zA-Z0-9%/?#]|(?=[/?#])|^|$)"
 
 
 class UrlRule(NamedTuple):
@@ -46,7 +47,7 @@ def host_rule(host: str, path: str, verdict: str) -> UrlRule:
 def rule_regex(pattern: str) -> str:
     """The regular expression of a rule pattern."""
     head, body = (r"^(?:[^/?#]*\.)?", pattern[2:]) if pattern.startswith("||") else ("", pattern)
-    parts = {"*": "[^/]*", "^": SEPARATOR}
+    parts = {"*": "[^/?#]*", "^": SEPARATOR}
     return head + "".join(parts.get(c) or re.sub(r"([^\w/-])", r"\\\1", c) for c in body)
 
 

@@ -38,3 +38,12 @@ def test_rules_need_a_whole_token(spark):
     assert re.search(rule_regex("||*^pills^"), "www.cheap-pills.example.com/")
     with pytest.raises(ValueError):
         judge_urls(spark.createDataFrame([(1, "x")], "k int, url string"), "k", [UrlRule("bad", "block", "||*bad")])
+
+
+def test_words_count_only_in_the_host(spark):
+    urls = {"http://shop.example.com?x=ads&y=1": "allow", "http://shop.example.com?ads": "allow", "http://a.com/ads/": "allow",
+            "http://a.com#ads": "allow",
+            "http://ads.example.com": "block", "http://x.ads.example.com?q": "block", "http://casino.io/a": "block",
+            "http://site.xxx?a": "block"}
+    df = spark.createDataFrame([(u,) for u in urls], "url string").selectExpr("url as page_id", "url")
+    assert {r.page_id: r.verdict for r in judge_urls(df, "page_id", []).collect()} == urls
