@@ -96,3 +96,17 @@ def test_score_sheet_is_replaced_by_a_rerun(spark, sf001, tmp_path):
             "THEN 'Iris-versicolor' ELSE 'Iris-virginica' END").count()
         total = fl.flowers(spark, sf001).where(F.col("flower_id") % 2 == int(part == "Train")).count()
         assert rows[f"Accuracy {part}"].model_1 == pytest.approx(right / total)
+
+
+def test_forest_search_takes_few_jobs(spark, sf001):
+    """The number of jobs follows from neither the trees nor their depth."""
+    def jobs_so_far():
+        spark.sparkContext.setJobGroup("mark", "")
+        spark.range(1).collect()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup("mark"))
+
+    folds = fl.fold_table(fl.SpeciesData(fl.flowers(spark, sf001)), 3, 1)
+    before = jobs_so_far()
+    scores = tuning.cross_validated_trees(lambda p: models.random_forest(p["trees"], p["max_depth"]),
+                                          [{"trees": 3, "max_depth": 2}, {"trees": 20, "max_depth": 8}], folds)
+    assert jobs_so_far() - before < 25 and min(scores) > 0.85
