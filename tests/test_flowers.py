@@ -110,3 +110,12 @@ def test_forest_search_takes_few_jobs(spark, sf001):
     scores = tuning.cross_validated_trees(lambda p: models.random_forest(p["trees"], p["max_depth"]),
                                           [{"trees": 3, "max_depth": 2}, {"trees": 20, "max_depth": 8}], folds)
     assert jobs_so_far() - before < 25 and min(scores) > 0.85
+
+
+def test_tree_search_counts_copies_like_rows(spark, sf001):
+    folds = fl.fold_table(fl.SpeciesData(fl.flowers(spark, sf001)), 3, 1)
+    for leaf in (2, 6):
+        once, twice = (tuning.cross_validated_trees(lambda p: models.decision_tree(p["max_depth"], p["min_leaf"]),
+                                                    [{"max_depth": 4, "min_leaf": leaf * k}], rows)
+                       for k, rows in ((1, folds), (2, folds.union(folds))))
+        assert once == twice
