@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -52,8 +52,6 @@ APART = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "
 KEPT = {"html", "body", "main", "article"}
 #: Heads of a site, by element or whole name; the head of an article belongs to it.
 HEADS = {"header", "site-header", "page-header", "masthead"}
-#: Pairs of children that are aligned one by one; among more only equal ones are.
-PAIRS = 10_000
 #: Whole names in class, id or role that set a part aside.
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies disqus footer form login menu modal nav navbar navigation newsletter
@@ -154,61 +152,74 @@ def outline(node: Node) -> list:
     return out
 
 
-def equal_children(one: list, two: list) -> list[tuple[int, int]]:
-    """Places of equal children of two nodes, each used once and in order: the
-    longest such row if no child occurs twice."""
-    places: dict[str, list[int]] = {}
-    for j in range(len(two) - 1, 0, -1):
-        places.setdefault(json.dumps(two[j]), []).append(j)
-    ends: list[int] = []  # for every length the smallest place in ``two`` where a row of it can end
-    rows: list[tuple] = []
-    for i, child in enumerate(one[1:], start=1):
-        if left := places.get(json.dumps(child)):
-            j = left.pop()
-            at = bisect_left(ends, j)
-            row = (i, j, rows[at - 1] if at else None)
-            ends[at:at + 1], rows[at:at + 1] = [j], [row]
-    found, row = [], rows[-1] if rows else None
-    while row:
-        found.append(row[:2])
-        row = row[2]
-    return found[::-1]
+class Level:
+    """All elements of an outline under the same tags, one after another, each as its tag and then its children."""
+
+    def __init__(self, nodes: list[list], starts: dict[int, int]):
+        self.row = [part for node in nodes for part in node]
+        self.below: dict[str, tuple[np.ndarray, Level]] = {}
+        self.starts = starts
+        sizes = np.array([len(node) for node in nodes], int)
+        self.ends = sizes.cumsum() - 1
+        starts.update(zip(map(id, nodes), (self.ends + 1 - sizes).tolist()))
+        # Every element counts from a number of its own that no score of those before it reaches.
+        self.base = np.repeat(np.arange(len(nodes)) << 32, sizes)
+        texts = [i for i, part in enumerate(self.row) if isinstance(part[0], int)]
+        self.texts, self.hashes = np.array(texts, int), np.array([self.row[i][0] for i in texts], int)
+
+    def under(self, tag: str) -> tuple[np.ndarray, Level]:
+        """The places of the children with a tag, and their own level."""
+        if tag not in self.below:
+            at = [i for i, part in enumerate(self.row) if isinstance(part, list) and part[0] == tag]
+            self.below[tag] = np.array(at, int), Level([self.row[i] for i in at], self.starts)
+        return self.below[tag]
 
 
 def matches(one: list, two: list) -> list[tuple[list, list]]:
     """The aligned leaves of two outlines by simple tree matching: the largest
     set of nodes that agree in tag, parent and order; equal texts count double.
 
-    Where two nodes have very many children, only equal ones are aligned, so
-    the time stays close to the size of the pages."""
-    scores: dict[tuple[int, int], tuple[int, list]] = {}
-
-    def match(a: list, b: list) -> tuple[int, list]:
-        if isinstance(a[0], int) or isinstance(b[0], int):
-            return (1 + (a[0] == b[0]), [(a, b)]) if isinstance(a[0], int) and isinstance(b[0], int) else (0, [])
-        if a[0] != b[0]:
-            return 0, []
-        if len(a) * len(b) > PAIRS:
-            pairs = [match(a[i], b[j]) for i, j in equal_children(a, b)]
-            return 1 + sum(score for score, _ in pairs), [leaf for _, found in pairs for leaf in found]
-        table = [[0] * len(b) for _ in a]
-        for i in range(1, len(a)):
-            for j in range(1, len(b)):
-                scores[id(a[i]), id(b[j])] = found = match(a[i], b[j])
-                table[i][j] = max(table[i - 1][j], table[i][j - 1], table[i - 1][j - 1] + found[0])
-        i, j, leaves = len(a) - 1, len(b) - 1, []
+    Each node of ``one`` is scored against all nodes of ``two`` under the same
+    tags at once.  The time grows with the product of both sizes; two bits are
+    kept for every pair of such nodes."""
+    starts: dict[int, int] = {}
+    steps: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+
+    def scores(a: list, level: Level) -> np.ndarray:
+        best, steps[id(a)] = level.base, []
+        for child in a[1:]:
+            gain = np.zeros(len(best), int)
+            if isinstance(child[0], int):
+                gain[level.texts] = 1 + (level.hashes == child[0])
+            else:
+                at, below = level.under(child[0])
+                if len(at):
+                    gain[at] = scores(child, below)
+            paired = gain.copy()
+            paired[1:] += best[:-1]
+            found = np.maximum.accumulate(np.maximum(best, paired))
+            steps[id(a)].append((np.packbits((gain > 0) & (found == paired)), np.packbits(found == best)))
+            best = found
+        return 1 + best[level.ends] - level.base[level.ends]
+
+    def aligned(a: list, b: list) -> Iterator[tuple[list, list]]:
+        i, j = len(a) - 1, len(b) - 1
         while i and j:
-            found = scores[id(a[i]), id(b[j])]
-            if found[0] and table[i][j] == table[i - 1][j - 1] + found[0]:
-                leaves += found[1]
-                i, j = i - 1, j - 1
-            elif table[i][j] == table[i - 1][j]:
+            byte, bit = divmod(starts[id(b)] + j, 8)
+            pair, skip = (bits[byte] << bit & 128 for bits in steps[id(a)][i - 1])
+            if pair:
+                if isinstance(a[i][0], int):
+                    yield a[i], b[j]
+                else:
+                    yield from aligned(a[i], b[j])
+            if pair or skip:
                 i -= 1
-            else:
+            if pair or not skip:
                 j -= 1
-        return 1 + table[-1][-1], leaves
 
-    return match(one, two)[1]
+    one, two = ["page", one], ["page", two]
+    scores(one, Level([two], starts))
+    return list(aligned(one, two))
 
 
 def text_length(tree: list) -> int:
@@ -253,7 +264,9 @@ def candidates(pages: list[list]) -> list[list]:
 
 def shared(templates: list[list], page: list) -> tuple[int, list[tuple[list, list]]]:
     """The template that has most texts in common with a page, by number, and these texts in it and in the page."""
-    same = [[(a, b) for a, b in matches(t, page) if a[0] == b[0]] for t in templates]
+    held = {leaf[0] for _, leaf in leaves(page)}
+    same = [[(a, b) for a, b in matches(t, page) if a[0] == b[0]] if any(leaf[0] in held for _, leaf in leaves(t)) else []
+            for t in templates]
     best = max(range(len(same)), key=lambda i: len(same[i]))
     return best, same[best]
 

@@ -96,6 +96,12 @@ def test_alignment_equals_brute_force():
         assert 1 + weight(matches(one, two)) == best(fixed(one), fixed(two))
 
 
+def test_long_lists_are_aligned_like_short_ones():
+    for n in (5, 99, 150, 1000):
+        one, two = (outline(parse("<ul>" + "".join(f"<li><b>{name} {i}</b> item {i}" for i in range(n)))) for name in "xy")
+        assert sum(a[0] == b[0] for a, b in matches(one, two)) == n and len(matches(one, two)) == 2 * n
+
+
 def test_long_lists_and_broken_tags_take_little_time():
     start = time.process_time()
     long = [outline(parse("<ul>" + "".join(f"<li><b>{i * k}</b> item" for i in range(5000)))) for k in (1, 1, 3)]
