@@ -9,6 +9,8 @@ map-side de-duplication first).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -145,7 +147,9 @@ def screening_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     candidates = [("logistic_regression", models.logistic_regression(1.0, n)),
                   ("boosted_trees", models.boosted_trees(rounds=100, max_depth=6, step=0.3)),
                   ("support_vector", LinearSVC(regParam=1.0 / n, maxIter=50, standardization=False))]
-    rows = [(name, float(_auc(est.fit(train), test))) for name, est in candidates]
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:  # side by side, as each fit mostly waits for small jobs
+        scores = pool.map(lambda candidate: float(_auc(candidate[1].fit(train), test)), candidates)
+        rows = [(name, score) for (name, _), score in zip(candidates, scores)]
     for d in (train, test, split):
         d.unpersist()
     return spark.createDataFrame(rows, "model string, roc_auc double")

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import models
 from tessera.plans import screenings as sc
 from tests.support import assert_matches_sql
 
@@ -41,6 +42,14 @@ def test_model_comparison_beats_chance(spark, sf001):
     assert len(rows) == 3 and max(r.roc_auc for r in rows) > 0.6
 
 
+def test_boosted_trees_are_the_same_without_nodes_kept_for_every_row(spark, sf001):
+    train = sc.prepared_split(spark, sf001)[1]
+    quick = models.boosted_trees(rounds=3)
+    assert not quick.getCacheNodeIds()
+    one, two = (e.fit(train) for e in (quick, quick.copy().setCacheNodeIds(True)))
+    assert one.toDebugString.split("\n")[1:] == two.toDebugString.split("\n")[1:]
+
+
 def test_boosted_trees_on_held_out_forms(spark, sf001):
     held_out = sc.prepared_split(spark, sf001)[2].select("screening_id", "label")
     rows = sc.screening_boosted_trees(spark, sf001).join(held_out, "screening_id").toPandas()
