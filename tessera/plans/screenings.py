@@ -10,6 +10,7 @@ map-side de-duplication first).
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tessera.functions.binning import AGE_GROUP_BOUNDS, AGE_GROUP_LABELS, left_c
 from tessera.functions.hashing import hash_sql
 from tessera.functions.text import yes_no_flag
 from tessera.operators import metrics, models, profile
+from tessera.operators.boosting import fit_boosted_trees
 from tessera.operators.features import (apply_label_codes, apply_standard_scaler, fit_label_codes,
                                         fit_standard_scaler, recode_yes_no_unknown,
                                         wholly_numeric_columns)
@@ -144,11 +146,11 @@ def screening_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     feats, train, test, n, split = prepared_split(spark, base_dir)
     from pyspark.ml.classification import LinearSVC
 
-    candidates = [("logistic_regression", models.logistic_regression(1.0, n)),
-                  ("boosted_trees", models.boosted_trees(rounds=100, max_depth=6, step=0.3)),
-                  ("support_vector", LinearSVC(regParam=1.0 / n, maxIter=50, standardization=False))]
+    candidates = [("logistic_regression", models.logistic_regression(1.0, n).fit),
+                  ("boosted_trees", partial(fit_boosted_trees, models.boosted_trees(rounds=100, max_depth=6, step=0.3))),
+                  ("support_vector", LinearSVC(regParam=1.0 / n, maxIter=50, standardization=False).fit)]
     with ThreadPoolExecutor(max_workers=len(candidates)) as pool:  # side by side, as each fit mostly waits for small jobs
-        scores = pool.map(lambda candidate: float(_auc(candidate[1].fit(train), test)), candidates)
+        scores = pool.map(lambda candidate: float(_auc(candidate[1](train), test)), candidates)
         rows = [(name, score) for (name, _), score in zip(candidates, scores)]
     for d in (train, test, split):
         d.unpersist()
@@ -159,7 +161,7 @@ def screening_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted trees (100 rounds, depth 6, step 0.3) fitted on the balanced training part;
     a hard prediction for every distinct form."""
     feats, train, test, n, split = prepared_split(spark, base_dir)
-    model = models.boosted_trees(rounds=100, max_depth=6, step=0.3).fit(train)
+    model = fit_boosted_trees(models.boosted_trees(rounds=100, max_depth=6, step=0.3), train)
     for d in (train, test, split):
         d.unpersist()
     every = feats.transform(screenings(spark, base_dir))
