@@ -8,12 +8,14 @@ only and applied everywhere as literals.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_sql
 from tessera.operators import relational, metrics, models, profile
+from tessera.operators.boosting import fit_forest
 from tessera.operators.features import (apply_fill, apply_standard_scaler, fit_most_frequent,
                                         fit_standard_scaler)
 from tessera.operators.sampling import distributed_rank, split_random
@@ -169,13 +171,13 @@ def heart_risk_best_model(spark: SparkSession, base_dir: str, seed: int = SEED)
     train = models.right_size(train, n, KEY, spread=True).cache()
     test = feats.transform(df.where(F.col("split") == "test")).cache()
     candidates = [
-        ("logistic_regression", models.logistic_regression(1.0, n)),
-        ("decision_tree", models.decision_tree(max_depth=3)),
-        ("random_forest", models.random_forest(trees=100, max_depth=8, seed=seed)),
+        ("logistic_regression", models.logistic_regression(1.0, n).fit),
+        ("decision_tree", models.decision_tree(max_depth=3).fit),
+        ("random_forest", partial(fit_forest, models.random_forest(trees=100, max_depth=8, seed=seed))),
     ]
     rows = []
-    for order, (name, est) in enumerate(candidates, start=1):
-        scored = est.fit(train).transform(test)
+    for order, (name, fit) in enumerate(candidates, start=1):
+        scored = fit(train).transform(test)
         acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         rows.append((name, order, float(acc)))
     best = max(rows, key=lambda r: (r[2], -r[1]))

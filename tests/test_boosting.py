@@ -37,3 +37,23 @@ def test_other_labels_than_two_classes_are_refused(spark):
     rows = models.assemble(spark.createDataFrame([(0.0, 0.0), (1.0, 2.0)], "x double, label double"), ["x"])
     with pytest.raises(Exception, match="labels must be 0 or 1"):
         boosting.fit_boosted_trees(models.boosted_trees(rounds=1), rows)
+
+
+def test_forest_learns_from_all_rows_whatever_the_number_of_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(6_000, 5))
+    label = ((x[:, 0] > 0) != (x[:, 1] > 0.5)).astype(float)
+    table = spark.createDataFrame([(i, *map(float, r), float(y)) for i, (r, y) in enumerate(zip(x, label))],
+                                  "id int, a double, b double, c double, d double, e double, label double")
+    rows = models.right_size(models.assemble(table, list("abcde")), 6_000, "id", rows_per_partition=1_000).cache()
+    estimator = models.random_forest(trees=20, max_depth=6)
+    forests = []
+    for least in (6_000, 1_500):
+        monkeypatch.setattr(boosting, "LEAST_ROWS", least)
+        forests.append(boosting.fit_forest(estimator, rows))
+    for (levels, leaves), (again, same) in zip(*(f.trees for f in forests)):
+        assert [s.tolist() for s in levels] == [s.tolist() for s in again] and leaves.tolist() == same.tolist()
+    assert len({str(levels) for levels, _ in forests[0].trees}) == 20
+    right = [m.transform(rows).where("prediction = label").count() for m in (forests[0], estimator.fit(rows))]
+    assert right[0] > 5_400 and right[0] > right[1] - 200
+    rows.unpersist()
