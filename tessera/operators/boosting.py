@@ -2,11 +2,12 @@
 
 Boosting needs a pass over all rows for every level of every tree, hundreds
 in all, and a forest looks at every row for each of its trees, so a look has
-to be cheap.  Trees see a feature only through its
-bins, and a few features together often have no more than 256 combinations
-of bins.  Such features share one byte per row.  A pass adds up rows by these
-bytes; how many rows fall to the left of each possible split, and how far off
-their scores are, follows from the sums.  The number of these figures does not depend on the rows.
+to be cheap.  Trees see a feature only through its bins, and a few features
+together often have no more than 256 combinations of bins.  Such features
+share one byte per row.  A pass adds up rows by these bytes; how many rows
+fall to the left of each possible split, and the sum of what they should
+teach, follows from the sums.  The number of these figures does not depend on
+the rows.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ BLOCK = 10_000
 LEAST_ROWS, MOST_ROWS = 20_000, 2_000_000
 #: Trees after which the scores of rows are worked out anew, so that a lost block never needs a longer history.
 HISTORY = 25
+#: Blocks of a forest that are counted together, since its deep levels have many nodes.
+JOINED = 20
+#: How often a tree of a forest draws a row (on average once), for each of 65,536 equally likely numbers.
+DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), (np.arange(65_536) + 0.5) / 65_536) \
+    .astype(float)
 
 
 class Packing:
@@ -234,13 +240,6 @@ def fit_boosted_trees(estimator: GBTClassifier, train: DataFrame) -> TreeSum:
     return model
 
 
-#: Blocks of a forest that are counted together, since its deep levels have many nodes.
-JOINED = 20
-#: How often a tree of a forest draws a row (on average once), for each of 65,536 equally likely numbers.
-DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), (np.arange(65_536) + 0.5) / 65_536) \
-    .astype(float)
-
-
 def fit_forest(estimator: RandomForestClassifier, train: DataFrame) -> TreeSum:
     """Fit the forest that ``estimator`` describes on ``features`` and ``label`` (0 or 1); ``train`` should be cached.
 
@@ -284,7 +283,7 @@ def fit_forest(estimator: RandomForestClassifier, train: DataFrame) -> TreeSum:
             order = np.random.default_rng([seed, tree, len(levels)]).random((left.shape[1], features)).argsort(axis=1)
             tried = order.argsort(axis=1) < math.ceil(math.sqrt(features))
             left[:, :, :-1] *= tried[:, packing.feature]
-            yield tree, left.astype(np.int32)
+            yield tree, left.astype(np.int64)
 
     def choose(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         splits = best_splits(left.astype(float))
